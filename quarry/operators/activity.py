@@ -125,3 +125,52 @@ REPORTS = {
     "daily_activity": daily_activity,
     "top_author_of_year": top_author_of_year,
 }
+
+
+# ------------------------------------------------------------------ the suite from one pre-aggregate
+def daily_base(df: DataFrame) -> DataFrame:
+    """``(event, day, author, rows, items)``: the one pre-aggregate every report can be derived from.
+
+    All report periods (day, Monday week, month, year) are functions of the day, so one scan and
+    one map-side combined aggregation replace ten scans of the raw log.
+    """
+    return (df.groupBy("event", dates.day(F.col("ts")).alias("day"), "author")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count("item_id").alias("items")))
+
+
+def _period_sum(base: DataFrame, period: str, weight: str, event: str | None = None, year: int | None = None,
+                with_event: bool = False) -> DataFrame:
+    name, key = dates.period(period, F.col("day"))
+    b = base if event is None else base.filter(F.col("event") == F.lit(event))
+    if year is not None:
+        b = b.filter((F.col("day") >= F.make_date(F.lit(year), F.lit(1), F.lit(1))) &
+                     (F.col("day") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))))
+    out = b.groupBy(key.alias(name)).agg(F.sum(weight).cast("long").alias("n"))
+    return out.select(F.lit(event).alias("event"), name, "n") if with_event else out
+
+
+def _leaders_from_base(base: DataFrame, period: str) -> DataFrame:
+    name, key = dates.period(period, F.col("day"))
+    counts = (base.filter(F.col("event") == F.lit("discussed"))
+              .groupBy(key.alias(name), "author").agg(F.sum("rows").cast("long").alias("n")))
+    ranked = Window.partitionBy(name).orderBy(F.col("n").desc())
+    return counts.withColumn("_rank", F.rank().over(ranked)).filter(F.col("_rank") == 1).select(name, "author", "n")
+
+
+def reports_from_base(base: DataFrame) -> dict[str, DataFrame]:
+    """The ten calendar reports computed from :func:`daily_base`."""
+    top = (base.filter((F.col("event") == F.lit("opened")) & (F.year("day") == F.lit(2011)))
+           .groupBy("author").agg(F.sum("rows").cast("long").alias("n"))
+           .orderBy(F.col("n").desc(), F.col("author").asc_nulls_last()).limit(1))
+    return {
+        "daily_opened": _period_sum(base, "day", "rows", "opened", with_event=True),
+        "daily_discussed": _period_sum(base, "day", "rows", "discussed", with_event=True),
+        "leaders_by_month_of_year": _leaders_from_base(base, "month_of_year"),
+        "leaders_by_month": _leaders_from_base(base, "year_month"),
+        "leaders_by_week": _leaders_from_base(base, "week"),
+        "weekly_opened": _period_sum(base, "week", "items", "opened"),
+        "monthly_merged": _period_sum(base, "month_year", "rows", "merged", year=2010),
+        "monthly_merged_by_number": _period_sum(base, "month_of_year", "rows", "merged", year=2010),
+        "daily_activity": _period_sum(base, "day", "items"),
+        "top_author_of_year": top,
+    }

@@ -7,10 +7,16 @@ the same reports in portable SQL over a view named ``pr_events``; the tests comp
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import activity as ops
+from ..session import cut_lineage, scratch_dir
+from ..sources.sql import run_sql
 from ..sources.tables import read_activity
 
+# The daily activity report in Spark SQL, the default statement of sql_view_query.
+DAILY_ACTIVITY_SPARK_SQL = "SELECT to_date(ts) AS day, count(item_id) AS n FROM pr_events GROUP BY to_date(ts)"
+
 
 def daily_opened(spark: SparkSession, base_dir: str) -> DataFrame:
     """Opened events per calendar day."""
@@ -138,3 +144,25 @@ GROUP BY author ORDER BY n DESC, author ASC NULLS LAST LIMIT 1
 DAILY_COUNTS_BY_EVENT_SQL = """
 SELECT event, CAST(ts AS DATE) AS day, count(*) AS n FROM pr_events GROUP BY 1, 2
 """
+
+
+def activity_report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All ten calendar reports in one job, each written to ``<out_dir>/<report>``.
+
+    The log is scanned once into a per-(event, day, author) pre-aggregate, which is materialised
+    and feeds every report. Returns ``(report, rows)`` counted from the written outputs.
+    """
+    out = (out_dir or scratch_dir(spark, "activity-reports")).rstrip("/")
+    base = cut_lineage(ops.daily_base(read_activity(spark, base_dir)))
+    summary = None
+    for name, report in ops.reports_from_base(base).items():
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
+        written = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), "rows")
+        summary = written if summary is None else summary.unionByName(written)
+    return summary
+
+
+def sql_view_query(spark: SparkSession, base_dir: str, statement: str = DAILY_ACTIVITY_SPARK_SQL) -> DataFrame:
+    """Run a SQL statement over ``pr_events`` registered as a temporary view, then drop the view."""
+    return run_sql(spark, statement, pr_events=read_activity(spark, base_dir))
