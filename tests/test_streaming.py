@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import shutil
 from collections import Counter
 from fractions import Fraction
 
@@ -20,11 +22,17 @@ import numpy as np
 
 
 def _topic_folder(spark, folder: str, target: str, files: int) -> list[str]:
-    """Write the messages as ``files`` parquet files in offset order; returns the file names."""
-    msgs = read_messages(spark, folder).orderBy("topic_partition", "msg_offset")
+    """Write the messages as ``files`` parquet files in offset order; returns the file names.
+
+    The file stream source takes files in modification-time order, so the files get increasing
+    times in offset order, as records of one topic partition arrive.
+    """
+    msgs = read_messages(spark, folder)
     msgs.repartitionByRange(files, "topic_partition", "msg_offset").write.mode("overwrite").parquet(target)
-    import os
-    return sorted(f for f in os.listdir(target) if f.endswith(".parquet"))
+    names = sorted(f for f in os.listdir(target) if f.endswith(".parquet"))
+    for i, name in enumerate(names):
+        os.utime(os.path.join(target, name), (1_600_000_000 + i, 1_600_000_000 + i))
+    return names
 
 
 @pytest.fixture(scope="module")
@@ -70,14 +78,13 @@ def test_restart_resumes_counts(spark, odd, tmp_path):
     whole = tmp_path / "whole"
     names = _topic_folder(spark, odd, str(whole), 4)
     src.mkdir()
-    import shutil
     for n in names[:2]:
-        shutil.copy(whole / n, src / n)
+        shutil.copy2(whole / n, src / n)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     jobs.run_tag_frequencies(topic.subscribe(spark, str(src)), out, ckpt)
     first = rows_of(spark.read.parquet(f"{out}/current"))
     for n in names[2:]:
-        shutil.copy(whole / n, src / n)
+        shutil.copy2(whole / n, src / n)
     jobs.run_tag_frequencies(topic.subscribe(spark, str(src)), out, ckpt)
     resumed = rows_of(spark.read.parquet(f"{out}/current"))
     jobs.run_tag_frequencies(topic.subscribe(spark, str(whole)), str(tmp_path / "one"), str(tmp_path / "ckpt1"))
