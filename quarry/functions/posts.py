@@ -3,9 +3,12 @@
 JSON payloads are parsed once into a ``variant`` value, which keeps every JSON type, so an ``id``
 must really be an integer and a hashtag ``text`` really a string; nothing is coerced.
 
-Archive ``entities`` are Python literals (single quotes, ``None``, ``True``, ``\\x`` escapes), which
-no JVM parser reads exactly. They are decoded by an Arrow-batched pandas UDF around the standard
-library's ``ast.literal_eval``, a per-row helper that returns only the hashtag texts.
+Archive ``entities`` are Python literals (single quotes, ``None``, ``True``, ``\\x`` escapes). A
+literal without double quotes and backslashes has single-quoted strings with literal contents, so
+swapping the quotes and spelling the three constants the JSON way outside the strings gives JSON
+that means the same; those records are parsed in the JVM. The rest (and any that then fail to
+parse) go to an Arrow-batched pandas UDF around the standard library's ``ast.literal_eval``, a
+per-row helper that returns only the hashtag texts.
 """
 
 from __future__ import annotations
@@ -35,13 +38,13 @@ def post_id(v: Column) -> Column:
                   F.variant_get(v, "$.id", "bigint"))
 
 
-def hashtag_texts(v: Column) -> Column:
-    """``entities.hashtags`` as an array with the element's ``text`` where it is a string, else null.
+def hashtag_texts(v: Column, path: str = "$.entities.hashtags") -> Column:
+    """The list at ``path`` as an array with each element's ``text`` where it is a string, else null.
 
     Positions are kept, so ``posexplode`` gives each tag its index in the original list. A missing
-    or non-array ``hashtags`` gives an empty array.
+    or non-array list gives an empty array.
     """
-    elements = F.try_variant_get(v, "$.entities.hashtags", "array<variant>")
+    elements = F.try_variant_get(v, path, "array<variant>")
     texts = F.transform(elements, lambda e: F.when(_type_of(e, "$.text") == F.lit("STRING"),
                                                    F.variant_get(e, "$.text", "string")))
     return F.coalesce(texts, F.array().cast("array<string>"))
@@ -60,6 +63,26 @@ def lang(v: Column) -> Column:
     return F.try_variant_get(v, "$.lang", "string")
 
 
+# Python constants and their JSON spelling.
+_CONSTANTS = (("None", "null"), ("True", "true"), ("False", "false"))
+
+
+def literal_as_json(literal: Column) -> Column:
+    """JSON text with the meaning of a Python literal free of double quotes and backslashes, else null.
+
+    Splitting on single quotes alternates outside and inside string contents; only the outside
+    parts get the constants respelled.
+    """
+    def outside(part: Column) -> Column:
+        for py, js in _CONSTANTS:
+            part = F.replace(part, F.lit(py), F.lit(js))
+        return part
+
+    parts = F.transform(F.split(literal, "'"), lambda part, i: F.when(i % 2 == 0, outside(part)).otherwise(part))
+    simple = ~literal.contains('"') & ~literal.contains("\\")
+    return F.when(simple, F.array_join(parts, '"'))
+
+
 def _literal_tags(text: str | None) -> list[str | None]:
     if text is None:
         return []

@@ -162,20 +162,20 @@ def near_duplicates(candidates: DataFrame, docs: DataFrame, threshold: float = T
     return scored.filter(F.col("jaccard") > F.lit(threshold)).select("id1", "id2", "n_bands", "jaccard")
 
 
-def connected_groups(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """``(doc_id, group_id, group_size)`` of the connected components of undirected ``(id1, id2)`` edges.
 
     Label propagation with pointer jumping: each vertex takes the smallest label among itself and
     its neighbours, then the label of its label. Every round is a join and a ``min`` aggregate
     (map-side combined, so a vertex with many edges is no hot spot), cut from the previous lineage
-    by a checkpoint. Rounds stop when no label changes.
+    by a checkpoint. Labels only ever fall, so the rounds end; they stop when no label changes.
     """
     und = edges.select(F.col("id1").alias("src"), F.col("id2").alias("dst")).union(
         edges.select(F.col("id2").alias("src"), F.col("id1").alias("dst"))).filter(F.col("src") != F.col("dst"))
     und = cut_lineage(und.distinct())
     labels = cut_lineage(und.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label"))
                          .withColumnRenamed("src", "v"))
-    for _ in range(max_iterations):
+    while True:
         via_edges = (und.join(labels.withColumnRenamed("v", "dst").withColumnRenamed("label", "nl"), "dst")
                      .groupBy("src").agg(F.min("nl").alias("nl")).withColumnRenamed("src", "v"))
         stepped = (labels.join(via_edges, "v", "left")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import posts
+from ..session import ship_package
 from .numbering import dense_number
 
 MESSAGE_ORDER = ("received_at", "topic_partition", "msg_offset")
@@ -35,9 +36,25 @@ def hashtags_from_json(messages: DataFrame, keep: Sequence[str] = ("topic_partit
             .select(*keep, "post_id", F.col("tag_pos").cast("int"), "tag"))
 
 
+def archive_tag_texts(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(post_id, *keep, _tags)``: each archive post's hashtag list (null where an element has no string text).
+
+    Literals that read as JSON once respelled are decoded in the JVM; only the others reach the
+    Python parser, so the Python UDF sees a small share of the rows.
+    """
+    ship_package(archive.sparkSession)
+    v = F.try_parse_json(posts.literal_as_json(F.col("entities")))
+    staged = archive.select("post_id", *keep, "entities", v.alias("_v"))
+    fast = staged.filter(F.col("_v").isNotNull()).select(
+        "post_id", *keep, posts.hashtag_texts(F.col("_v"), "$.hashtags").alias("_tags"))
+    slow = staged.filter(F.col("_v").isNull() & F.col("entities").isNotNull()).select(
+        "post_id", *keep, posts.archive_hashtag_texts(F.col("entities")).alias("_tags"))
+    return fast.unionByName(slow)
+
+
 def hashtags_from_archive(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per hashtag occurrence in the archive's Python-literal ``entities``: ``(post_id, tag_pos, tag)``."""
-    tags = archive.select("post_id", *keep, posts.archive_hashtag_texts(F.col("entities")).alias("_tags"))
+    tags = archive_tag_texts(archive, keep)
     return (tags.select("post_id", *keep, F.posexplode("_tags").alias("tag_pos", "tag"))
             .filter(F.col("tag").isNotNull())
             .select("post_id", *keep, F.col("tag_pos").cast("int"), "tag"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import posts
 from ..operators import histogram as hg
 from ..operators import tags as tg
 from ..session import cut_lineage, scratch_dir
@@ -100,6 +99,11 @@ def archive_bucket_stats(spark: SparkSession, base_dir: str, vec: DataFrame | No
     return hg.bucket_stats(vec, hist)
 
 
+def histogram_bucket_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounds, width, mean and squared error of each bucket of the archive's exact 10-bucket histogram."""
+    return archive_bucket_stats(spark, base_dir)
+
+
 def archive_tag_histogram(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exact 10-bucket histogram of the archive with bucket statistics.
 
@@ -177,8 +181,8 @@ def archive_track_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archived posts in a tracked language carrying a tracked tag (ignoring case)."""
     archive = read_archive(spark, base_dir)
     tags, langs = tracked(read_track_rules(spark, base_dir))
-    withtags = archive.select("post_id", "lang", posts.archive_hashtag_texts(F.col("entities")).alias("_raw"))
-    withtags = withtags.select("post_id", "lang", F.filter("_raw", lambda t: t.isNotNull()).alias("tags"))
+    withtags = tg.archive_tag_texts(archive, keep=("lang",)).select(
+        "post_id", "lang", F.filter("_tags", lambda t: t.isNotNull()).alias("tags"))
     # the rule tables hold a handful of rows
     in_lang = withtags.join(F.broadcast(langs), F.col("lang") == F.col("_lang"), "left_semi")
     hits = (in_lang.select("post_id", F.explode("tags").alias("_t"))

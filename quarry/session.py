@@ -72,3 +72,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and return it with a short lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED_ATTR = "_quarry_package_shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per context), for the pandas UDFs.
+
+    An installed package needs nothing; otherwise the package folder is zipped and added with
+    ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, _SHIPPED_ATTR, False):
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="quarry-package-")
+    archive = shutil.make_archive(os.path.join(staging, "quarry"), "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    setattr(sc, _SHIPPED_ATTR, True)

@@ -140,15 +140,15 @@ def test_snapshots_equal_python_and_do_not_depend_on_batches(spark, odd, topic_d
     one = _snapshot_run(spark, topic_dir, tmp_path, "one", None)
     split = _snapshot_run(spark, topic_dir, tmp_path, "split", 1)
     for part in ("snapshots", "vectors", "epochs"):
-        assert rows_of(spark.read.parquet(f"{one}/{part}")) == rows_of(spark.read.parquet(f"{split}/{part}"))
+        assert rows_of(jobs.read_snapshot_table(spark, one, part)) == rows_of(jobs.read_snapshot_table(spark, split, part))
     vectors = {}
-    for r in spark.read.parquet(f"{one}/vectors").collect():
+    for r in jobs.read_snapshot_table(spark, one, "vectors").collect():
         vectors.setdefault(r.epoch, {})[r.pos] = (r.tag, r.freq)
     stats = {}
-    for r in spark.read.parquet(f"{one}/snapshots").collect():
+    for r in jobs.read_snapshot_table(spark, one, "snapshots").collect():
         stats.setdefault(r.epoch, []).append(r)
     epochs = len(msgs) // 100
-    assert sorted(r.epoch for r in spark.read.parquet(f"{one}/epochs").collect()) == list(range(1, epochs + 1))
+    assert sorted(r.epoch for r in jobs.read_snapshot_table(spark, one, "epochs").collect()) == list(range(1, epochs + 1))
     for e in range(1, epochs + 1):
         counts, first = Counter(), {}
         for i, (_, tags) in enumerate(msgs[:100 * e]):
@@ -176,7 +176,7 @@ def test_point_and_total_error_follow_snapshots(spark, odd, topic_dir, tmp_path)
     out = _snapshot_run(spark, topic_dir, tmp_path, "pe", 2)
     probes = spark.read.parquet(f"{odd}/tag_probes.parquet").select("probe_id", "tag")
     pe = jobs.snapshot_point_error(spark, out, probes).collect()
-    n_epochs = spark.read.parquet(f"{out}/epochs").count()
+    n_epochs = jobs.read_snapshot_table(spark, out, "epochs").count()
     assert len(pe) == n_epochs * probes.count()
     totals = {r.epoch: r for r in jobs.snapshot_total_error(spark, out).collect()}
     n_tags = [totals[e].n_tags for e in sorted(totals)]
