@@ -37,7 +37,8 @@ def hashtags_from_json(messages: DataFrame, keep: Sequence[str] = ("topic_partit
 
 
 def archive_tag_texts(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``(post_id, *keep, _tags)``: each archive post's hashtag list (null where an element has no string text).
+    """``(post_id, *keep, _tags)``: every archive post's hashtag list (null where an element has no string
+    text; empty for null or unreadable entities).
 
     Literals that read as JSON once respelled are decoded in the JVM; only the others reach the
     Python parser, so the Python UDF sees a small share of the rows.
@@ -49,7 +50,9 @@ def archive_tag_texts(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame
         "post_id", *keep, posts.hashtag_texts(F.col("_v"), "$.hashtags").alias("_tags"))
     slow = staged.filter(F.col("_v").isNull() & F.col("entities").isNotNull()).select(
         "post_id", *keep, posts.archive_hashtag_texts(F.col("entities")).alias("_tags"))
-    return fast.unionByName(slow)
+    missing = staged.filter(F.col("entities").isNull()).select(
+        "post_id", *keep, F.array().cast("array<string>").alias("_tags"))
+    return fast.unionByName(slow).unionByName(missing)
 
 
 def hashtags_from_archive(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
