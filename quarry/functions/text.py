@@ -48,9 +48,13 @@ def tokenize(text: Column) -> Column:
 
 
 def remove_stopwords(tokens: Column, words: tuple[str, ...] = ENGLISH_STOP_WORDS) -> Column:
-    """Drop stop words (compared case-insensitively), keeping order and repeats of the rest."""
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, F.lower(t)))
+    """Drop stop words (compared case-insensitively), keeping order and repeats of the rest.
+
+    ``isin`` over a literal list is planned as a hash-set lookup, so each token costs one probe
+    rather than a scan of the list.
+    """
+    lowered = tuple(w.lower() for w in words)
+    return F.filter(tokens, lambda t: ~F.lower(t).isin(*lowered))
 
 
 def terms(text: Column) -> Column:
