@@ -14,6 +14,7 @@ from ..operators import histogram as hg
 from ..operators import tags as tg
 from ..session import cut_lineage, scratch_dir
 from ..sources.tables import read_archive, read_messages, read_tag_probes, read_track_rules
+from ..streaming import topic
 
 EXACT_BUCKETS = 10
 APPROX_BUCKETS = 5
@@ -169,23 +170,15 @@ def _one_row(*frames: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- capture filter (batch form)
-def tracked(rules: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(tags, langs)``: tracked tags lower-cased, trimmed and without one leading '#'; languages as given."""
-    tag = F.regexp_replace(F.trim(F.col("rule_value")), "^#", "")
-    tags = rules.filter(F.col("kind") == "tag").select(F.lower(tag).alias("_tracked")).distinct()
-    langs = rules.filter(F.col("kind") == "lang").select(F.col("rule_value").alias("_lang")).distinct()
-    return tags, langs
-
-
 def archive_track_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archived posts in a tracked language carrying a tracked tag (ignoring case)."""
-    archive = read_archive(spark, base_dir)
-    tags, langs = tracked(read_track_rules(spark, base_dir))
-    withtags = tg.archive_tag_texts(archive, keep=("lang",)).select(
+    """Archived posts in a tracked language carrying a tracked tag (ignoring case).
+
+    The rule table is a short, size-checked parameter list, so the filter is a row-wise predicate
+    with the tracked values as literals: no join and no shuffle.
+    """
+    tracked_tags, langs = topic.tracked_rules(read_track_rules(spark, base_dir))
+    wanted = F.array(*[F.lit(t.lower()) for t in tracked_tags]) if tracked_tags else F.array().cast("array<string>")
+    posts = tg.archive_tag_texts(read_archive(spark, base_dir), keep=("lang",)).select(
         "post_id", "lang", F.filter("_tags", lambda t: t.isNotNull()).alias("tags"))
-    # the rule tables hold a handful of rows
-    in_lang = withtags.join(F.broadcast(langs), F.col("lang") == F.col("_lang"), "left_semi")
-    hits = (in_lang.select("post_id", F.explode("tags").alias("_t"))
-            .join(F.broadcast(tags), F.lower(F.col("_t")) == F.col("_tracked"), "left_semi")
-            .select("post_id").distinct())
-    return in_lang.join(hits, "post_id", "left_semi").select("post_id", "lang", "tags")
+    return posts.filter(F.col("lang").isin(*langs) &
+                        F.arrays_overlap(F.transform("tags", lambda t: F.lower(t)), wanted))
