@@ -184,3 +184,23 @@ def test_point_and_total_error_follow_snapshots(spark, odd, topic_dir, tmp_path)
     last = max(totals)
     vec = tag_plans.message_vector(spark, odd)
     assert totals[last].n_tags <= vec.count()
+
+
+def test_snapshots_resume_after_restart(spark, odd, tmp_path):
+    whole = tmp_path / "whole"
+    names = _topic_folder(spark, odd, str(whole), 5)
+    src = tmp_path / "src"
+    src.mkdir()
+    for n in names[:2]:
+        shutil.copy2(whole / n, src / n)
+    out, state, ckpt = str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    records = topic.subscribe(spark, str(src), max_per_trigger=1)
+    jobs.run_histogram_snapshots(records, out, state, ckpt, every=100)
+    first = jobs.read_snapshot_table(spark, out, "epochs").count()
+    for n in names[2:]:
+        shutil.copy2(whole / n, src / n)
+    jobs.run_histogram_snapshots(topic.subscribe(spark, str(src), max_per_trigger=1), out, state, ckpt, every=100)
+    reference = _snapshot_run(spark, str(whole), tmp_path, "oneshot", None)
+    assert 0 < first < jobs.read_snapshot_table(spark, out, "epochs").count()
+    for part in ("snapshots", "vectors", "epochs"):
+        assert rows_of(jobs.read_snapshot_table(spark, out, part)) == rows_of(jobs.read_snapshot_table(spark, reference, part))
