@@ -66,8 +66,7 @@ def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def signatures_of(pairs: DataFrame) -> DataFrame:
     """MinHash signatures of every question of ``pairs`` (materialised: several steps reuse them)."""
     vocab = tx.vocabulary(pairs)
-    terms = tx.term_counts(pairs, vocab).select("doc_id", "term")
-    return cut_lineage(dd.minhash_signatures(terms, vocab))
+    return cut_lineage(dd.minhash_signatures(dd.documents_with_terms(pairs, vocab), vocab))
 
 
 def minhash_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
