@@ -82,6 +82,11 @@ def documents(pairs: DataFrame) -> DataFrame:
     return pairs_to_documents(pairs).groupBy("doc_id").agg(F.max("text").alias("text"))
 
 
+def distinct_terms(pairs: DataFrame) -> DataFrame:
+    """``(doc_id, term)``: each distinct question's distinct terms (vocabulary not applied)."""
+    return documents(pairs).select("doc_id", F.explode(F.array_distinct(tf.terms(F.col("text")))).alias("term"))
+
+
 def term_counts(pairs: DataFrame, vocab: DataFrame) -> DataFrame:
     """``(doc_id, term, term_index, tf)``: occurrences of vocabulary terms in each question's text.
 

@@ -66,7 +66,8 @@ def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def signatures_of(pairs: DataFrame) -> DataFrame:
     """MinHash signatures of every question of ``pairs`` (materialised: several steps reuse them)."""
     vocab = tx.vocabulary(pairs)
-    return cut_lineage(dd.minhash_signatures(dd.documents_with_terms(pairs, vocab), vocab))
+    # distinct terms per question are enough for minima: no per-term count is needed
+    return cut_lineage(dd.minhash_signatures(tx.distinct_terms(pairs), vocab))
 
 
 def minhash_signatures(spark: SparkSession, base_dir: str) -> DataFrame:
