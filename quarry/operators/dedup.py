@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ..functions import hashing
 from ..functions import text as tf
 from ..session import cut_lineage
-from . import text as text_ops
 
 NUM_HASHES = 30
 BANDS = 5
@@ -192,9 +191,3 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select(F.col("v").alias("doc_id"), F.col("label").alias("group_id"), "group_size"))
-
-
-def documents_with_terms(pairs: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``(doc_id, term)`` vocabulary terms per distinct question (the signature input)."""
-    return text_ops.term_counts(pairs, vocab).select("doc_id", "term")
-
