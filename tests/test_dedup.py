@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
@@ -166,3 +168,47 @@ def test_band_sweep_row_equals_detection(spark, odd):
     sweep_t = {round(r.threshold, 1): r for r in plans.jaccard_threshold_sweep(spark, odd).collect()}
     cm = plans.classification_metrics(spark, odd).collect()[0]
     assert (sweep_t[0.8].tp, sweep_t[0.8].fp) == (cm.tp, cm.fp)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 2), st.integers(0, 4)), min_size=1, max_size=120),
+       st.sampled_from([1, 2, 5, 64]))
+def test_candidate_pairs_property(spark, rows, chunk):
+    rows = sorted({(d, b, f"k{k}") for d, b, k in rows})
+    # one document has one key per band
+    seen, unique = set(), []
+    for d, b, k in rows:
+        if (d, b) not in seen:
+            seen.add((d, b))
+            unique.append((d, b, k))
+    bands = spark.createDataFrame(unique, "doc_id long, band_no int, band_key string")
+    got = {(r.id1, r.id2): r.n_bands for r in dd.candidate_pairs(bands, chunk=chunk).collect()}
+    assert got == brute_candidates(unique)
+
+
+def union_find_groups(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        if a != b:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for v in list(parent):
+        members.setdefault(find(v), []).append(v)
+    return {v: (min(ms), len(ms)) for ms in members.values() if len(ms) > 1 for v in ms}
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 40)), min_size=1, max_size=60))
+def test_connected_groups_property(spark, edges):
+    df = spark.createDataFrame(edges, "id1 long, id2 long")
+    got = {r.doc_id: (r.group_id, r.group_size) for r in dd.connected_groups(df).collect()}
+    assert got == union_find_groups(edges)
