@@ -123,3 +123,19 @@ def test_tracked_tags_are_trimmed(spark, value):
     rules = spark.createDataFrame([(1, "tag", value), (2, "lang", "en")], "rule_id int, kind string, rule_value string")
     tags, langs = tracked_rules(rules)
     assert [t.lower() for t in tags] == ["tag"] and langs == ["en"]
+
+
+def test_reads_fully_quoted_export(spark, tmp_path):
+    # made-up export in the fully quoted style: text fields quoted, quotes doubled, nulls left empty
+    text = ('post_id,created_at,lang,text,entities\n'
+            '1,2021-03-01 00:00:01,"en","say ""hi"", then\nleave","{\'hashtags\': []}"\n'
+            '2,2021-03-02 12:30:00,,,\n'
+            '3,2021-03-03 00:00:00,"","",""\n')
+    (tmp_path / "export").mkdir()
+    (tmp_path / "export" / "part-0.csv").write_text(text, encoding="utf-8")
+    got = rows_of(files.read_csv_export(spark, str(tmp_path / "export")))
+    assert got == sorted([
+        (1, dt.datetime(2021, 3, 1, 0, 0, 1), "en", 'say "hi", then\nleave', "{'hashtags': []}"),
+        (2, dt.datetime(2021, 3, 2, 12, 30), None, None, None),
+        (3, dt.datetime(2021, 3, 3), "", "", ""),
+    ], key=repr)
