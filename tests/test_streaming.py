@@ -70,7 +70,7 @@ def test_running_frequencies_independent_of_batches(spark, odd, topic_dir, tmp_p
         out = tmp_path / f"out{files}"
         jobs.run_tag_frequencies(topic.subscribe(spark, topic_dir, max_per_trigger=files), str(out),
                                  str(tmp_path / f"ckpt{files}"))
-        assert rows_of(spark.read.parquet(str(out / "current"))) == expected
+        assert rows_of(jobs.read_tag_frequencies(spark, str(out))) == expected
 
 
 def test_restart_resumes_counts(spark, odd, tmp_path):
@@ -82,13 +82,13 @@ def test_restart_resumes_counts(spark, odd, tmp_path):
         shutil.copy2(whole / n, src / n)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     jobs.run_tag_frequencies(topic.subscribe(spark, str(src)), out, ckpt)
-    first = rows_of(spark.read.parquet(f"{out}/current"))
+    first = rows_of(jobs.read_tag_frequencies(spark, out))
     for n in names[2:]:
         shutil.copy2(whole / n, src / n)
     jobs.run_tag_frequencies(topic.subscribe(spark, str(src)), out, ckpt)
-    resumed = rows_of(spark.read.parquet(f"{out}/current"))
+    resumed = rows_of(jobs.read_tag_frequencies(spark, out))
     jobs.run_tag_frequencies(topic.subscribe(spark, str(whole)), str(tmp_path / "one"), str(tmp_path / "ckpt1"))
-    assert resumed == rows_of(spark.read.parquet(str(tmp_path / "one" / "current")))
+    assert resumed == rows_of(jobs.read_tag_frequencies(spark, str(tmp_path / "one")))
     assert first != resumed
 
 
