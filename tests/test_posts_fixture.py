@@ -85,3 +85,16 @@ def test_dense_numbering_does_not_depend_on_partitioning(spark, ranges):
     for g in ("0", "1", "2"):
         ks = sorted(r.k for r in by if r.g == g)
         assert sorted((r.pos, r.k) for r in by if r.g == g) == [(i + 1, k) for i, k in enumerate(ks)]
+
+
+def test_short_topic_emits_no_snapshot(spark, messages, tmp_path):
+    src = tmp_path / "topic"
+    messages.coalesce(1).write.parquet(str(src))
+    out = str(tmp_path / "out")
+    jobs.run_histogram_snapshots(topic.subscribe(spark, str(src)), out, str(tmp_path / "state"),
+                                 str(tmp_path / "ckpt"), every=100)
+    for name in ("snapshots", "vectors", "epochs"):
+        assert jobs.read_snapshot_table(spark, out, name).count() == 0
+    assert jobs.snapshot_total_error(spark, out).count() == 0
+    probes = spark.createDataFrame([(1, "Rain")], "probe_id int, tag string")
+    assert jobs.snapshot_point_error(spark, out, probes).count() == 0
