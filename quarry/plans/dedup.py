@@ -244,6 +244,9 @@ def duplicate_pair_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
                         .transform(pair_features(pairs)))
     train = feats.filter(F.pmod(F.col("pair_id"), F.lit(5)) != 0).withColumn("label", F.col("is_duplicate").cast("double"))
     test = feats.filter(F.pmod(F.col("pair_id"), F.lit(5)) == 0)
+    if train.limit(1).count() == 0:
+        # nothing to learn from: every held-out pair gets the not-duplicate prediction
+        return test.select("pair_id", F.lit(0.0).alias("probability"), F.lit(0).alias("predicted"))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=1e-4).fit(train)
     scored = model.transform(test)
     prob = vector_to_array(F.col("probability")).getItem(1)

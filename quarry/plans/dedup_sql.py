@@ -158,12 +158,14 @@ JACCARD_THRESHOLD_SWEEP_SQL = f"""WITH {_SIG},
 t AS (SELECT CAST(i AS DOUBLE) / 10 AS threshold FROM range(10) r(i)),
 s AS (SELECT t.threshold, p.is_duplicate AS actual, CAST(coalesce(j.jaccard > t.threshold, false) AS INTEGER) AS predicted
       FROM question_pairs p JOIN jac j USING (pair_id), t),
-c AS (SELECT threshold,
+g AS (SELECT threshold,
   count(*) FILTER (WHERE predicted = 1 AND actual = 1) AS tp, count(*) FILTER (WHERE predicted = 1 AND actual = 0) AS fp,
   count(*) FILTER (WHERE predicted = 0 AND actual = 1) AS fn, count(*) FILTER (WHERE predicted = 0 AND actual = 0) AS tn
-  FROM s GROUP BY threshold)
+  FROM s GROUP BY threshold),
+c AS (SELECT t.threshold, coalesce(tp, 0) AS tp, coalesce(fp, 0) AS fp, coalesce(fn, 0) AS fn, coalesce(tn, 0) AS tn
+      FROM t LEFT JOIN g USING (threshold))
 SELECT threshold, tp, fp, fn, tn,
   CASE WHEN tp + fp = 0 THEN NULL ELSE CAST(tp AS DOUBLE) / (tp + fp) END AS precision,
   CASE WHEN tp + fn = 0 THEN NULL ELSE CAST(tp AS DOUBLE) / (tp + fn) END AS recall,
-  CAST(tp + tn AS DOUBLE) / (tp + fp + fn + tn) AS accuracy
+  CASE WHEN tp + fp + fn + tn = 0 THEN NULL ELSE CAST(tp + tn AS DOUBLE) / (tp + fp + fn + tn) END AS accuracy
 FROM c"""
