@@ -178,14 +178,13 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         via_edges = (und.join(labels.withColumnRenamed("v", "dst").withColumnRenamed("label", "nl"), "dst")
                      .groupBy("src").agg(F.min("nl").alias("nl")).withColumnRenamed("src", "v"))
         stepped = (labels.join(via_edges, "v", "left")
-                   .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                   .select("v", F.col("label").alias("_old"), F.least("label", F.coalesce("nl", "label")).alias("label")))
         jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.label") == F.col("b.v"), "left")
-                  .select(F.col("a.v").alias("v"),
+                  .select(F.col("a.v").alias("v"), F.col("a._old").alias("_old"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
         jumped = cut_lineage(jumped)
-        changed = (jumped.alias("n").join(labels.alias("o"), "v")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
