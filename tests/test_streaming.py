@@ -128,10 +128,10 @@ def test_capture_equals_batch_filter(spark, odd, topic_dir, tmp_path):
     assert got == sorted(expected, key=repr)
 
 
-def _snapshot_run(spark, source, tmp_path, name, files):
+def _snapshot_run(spark, source, tmp_path, name, files, partitions=None):
     out = tmp_path / name
     jobs.run_histogram_snapshots(topic.subscribe(spark, source, max_per_trigger=files), str(out / "out"),
-                                 str(out / "state"), str(out / "ckpt"), every=100)
+                                 str(out / "state"), str(out / "ckpt"), every=100, partitions=partitions)
     return str(out / "out")
 
 
@@ -204,3 +204,52 @@ def test_snapshots_resume_after_restart(spark, odd, tmp_path):
     assert 0 < first < jobs.read_snapshot_table(spark, out, "epochs").count()
     for part in ("snapshots", "vectors", "epochs"):
         assert rows_of(jobs.read_snapshot_table(spark, out, part)) == rows_of(jobs.read_snapshot_table(spark, reference, part))
+
+
+def test_snapshots_across_two_partitions(spark, odd, tmp_path):
+    # split the topic into two partitions whose records interleave in time
+    msgs = read_messages(spark, odd).select(
+        (F.col("msg_offset") % 2).cast("int").alias("topic_partition"), (F.col("msg_offset") / 2).cast("long").alias("msg_offset"),
+        "received_at", "payload")
+    src = tmp_path / "topic"
+    src.mkdir()
+    order = 0
+    for chunk in range(3):
+        for part in (0, 1):
+            piece = msgs.filter((F.col("topic_partition") == part) &
+                                (F.floor(F.col("msg_offset") * 3 / F.lit(600)) == chunk if chunk < 2 else
+                                 F.floor(F.col("msg_offset") * 3 / F.lit(600)) >= chunk))
+            target = tmp_path / f"piece{order}"
+            piece.coalesce(1).write.parquet(str(target))
+            name = next(n for n in os.listdir(target) if n.endswith(".parquet"))
+            shutil.copy(target / name, src / f"{order:03d}.parquet")
+            os.utime(src / f"{order:03d}.parquet", (1_600_000_000 + order, 1_600_000_000 + order))
+            order += 1
+    out = _snapshot_run(spark, str(src), tmp_path, "two", 1, partitions=[0, 1])
+    rows = msgs.collect()
+    latest = {}
+    for r in rows:
+        k = (r.received_at, r.topic_partition, r.msg_offset)
+        latest[r.topic_partition] = max(latest.get(r.topic_partition, k), k)
+    frontier = min(latest.values())
+    final = sorted((r.received_at, r.topic_partition, r.msg_offset, r.payload) for r in rows
+                   if (r.received_at, r.topic_partition, r.msg_offset) <= frontier)
+    epochs = len(final) // 100
+    vectors = {}
+    for r in jobs.read_snapshot_table(spark, out, "vectors").collect():
+        vectors.setdefault(r.epoch, {})[r.pos] = (r.tag, r.freq)
+    assert sorted(r.epoch for r in jobs.read_snapshot_table(spark, out, "epochs").collect()) == list(range(1, epochs + 1))
+    counts, first = Counter(), {}
+    for i, (_, _, _, payload) in enumerate(final[:100 * epochs]):
+        tags = []
+        if _is_post(payload):
+            ent = json.loads(payload).get("entities")
+            hs = ent.get("hashtags") if isinstance(ent, dict) else None
+            tags = [h["text"] for h in hs if isinstance(h, dict) and isinstance(h.get("text"), str)] if isinstance(hs, list) else []
+        for p, t in enumerate(tags):
+            counts[t] += 1
+            first.setdefault(t, (i, p))
+        if (i + 1) % 100 == 0:
+            e = (i + 1) // 100
+            ordered = sorted(counts, key=lambda t: first[t])
+            assert [vectors[e][k + 1] for k in range(len(ordered))] == [(t, counts[t]) for t in ordered]
