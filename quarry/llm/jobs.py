@@ -6,8 +6,13 @@ Each takes a session and the folder, reads its whole table and returns the whole
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import bpe
+from . import bpe, language, toxicity
+from .samples import fold
+
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2  # documents kept out of training: this remainder of this many folds
+LABEL_FOLDS, LABEL_HELD_OUT = 5, 0
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,3 +22,26 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: token count and checksums of ids and decoded text."""
     return bpe.encode_texts(read_documents(spark, folder))
+
+
+def train_language(spark: SparkSession, folder: str):
+    """The language model, from documents outside the held-out fold."""
+    docs = read_documents(spark, folder).select("doc_id", "text", "lang")
+    return language.fit_language_model(docs.filter(fold("doc_id", LANGUAGE_FOLDS) != LANGUAGE_HELD_OUT))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, its score, the share of each language, and whether the document was held out."""
+    found = language.identify(read_documents(spark, folder), train_language(spark, folder))
+    held_out = (fold("doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT).alias("held_out")
+    return found.select("doc_id", held_out, "lang_pred", "score", "shares")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score and offensive passages of every document, and whether the document was held out."""
+    docs = read_documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(fold("doc_id", LABEL_FOLDS) != LABEL_HELD_OUT)
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(labels, docs))
+    held_out = (fold("doc_id", LABEL_FOLDS) == LABEL_HELD_OUT).alias("held_out")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return found.select("doc_id", held_out, "score", predicted, "spans")
