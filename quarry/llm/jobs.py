@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language, toxicity
+from . import bpe, language, quality, toxicity
 from .samples import fold
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2  # documents kept out of training: this remainder of this many folds
@@ -37,6 +37,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out, "lang_pred", "score", "shares")
 
 
+def train_quality(spark: SparkSession, folder: str):
+    """The quality model, from labelled documents outside the held-out fold."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(fold("doc_id", LABEL_FOLDS) != LABEL_HELD_OUT)
+    return quality.fit_quality_model(labels, read_documents(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, whether it is good enough to keep, and whether it was held out."""
+    scored = quality.score_quality(read_documents(spark, folder), train_quality(spark, folder))
+    held_out = (fold("doc_id", LABEL_FOLDS) == LABEL_HELD_OUT).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= quality.GOOD).cast("int").alias("predicted"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score and offensive passages of every document, and whether the document was held out."""
     docs = read_documents(spark, folder)
