@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language, quality, toxicity
+from . import bpe, language, packing, quality, toxicity
 from .samples import fold
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2  # documents kept out of training: this remainder of this many folds
@@ -58,3 +58,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = (fold("doc_id", LABEL_FOLDS) == LABEL_HELD_OUT).alias("held_out")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return found.select("doc_id", held_out, "score", predicted, "spans")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces with the sequence, and the place in it, that best-fit packing gives them."""
+    placed = packing.pack(packing.cut_documents(read_documents(spark, folder)))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

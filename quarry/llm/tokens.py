@@ -16,10 +16,17 @@ import os
 import re
 import struct
 import unicodedata
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import ship_package
 
 CACHED_WORDS = 700_000  # words kept per worker; when full, the cache starts afresh
 WORD_FILE = "word_bpe_49k.json"
@@ -113,3 +120,62 @@ def worker_encoder(spec: str, kind: type[WordEncoder] = WordEncoder) -> WordEnco
         _WORKER.clear()
         _WORKER[key] = kind(spec)
     return _WORKER[key]
+
+
+SLICE = 16_000_000  # bytes of text encoded at once
+
+
+def encode_batch(encoder: WordEncoder, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of many texts at once: for consecutive slices, all ids and the number of ids of each text.
+
+    Arrow splits the texts and finds the distinct words, so that each is looked up once per slice.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    reach = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else np.zeros(0)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(reach, (reach[at - 1] if at else 0) + SLICE, side="right")))
+        split = pc.ascii_split_whitespace(texts.slice(at, end - at))
+        coded = split.flatten().dictionary_encode()
+        pieces = [encoder[w] if w else b"" for w in coded.dictionary.cast(pa.large_binary()).to_pylist()]
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+        known = np.frombuffer(b"".join(pieces), np.uint32)
+        words = coded.indices.to_numpy()
+        size = sizes[words]
+        ends = np.cumsum(size)
+        total = int(ends[-1]) if len(ends) else 0
+        ids = known[np.arange(total) + np.repeat((np.cumsum(sizes) - sizes)[words] - (ends - size), size)]
+        reached = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy())]
+        yield ids, np.diff(reached, prepend=0)
+        at = end
+
+
+def encode_documents(docs: DataFrame, describe: Callable[[np.ndarray], list[tuple]], fields: dict[str, pa.DataType],
+                     end_id: int, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows that ``describe`` makes of each text's ids with ``end_id`` after them, under the text's own id.
+
+    ``fields`` names and types the columns of those rows. A null text counts as empty.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    spec = broadcast_tokenizer(spark, tokenizer)
+
+    def run(batches):
+        encoder = worker_encoder(spec.value)
+        for batch in batches:
+            first = 0
+            for ids, counts in encode_batch(encoder, batch.column(1)):
+                rows, owners, at = [], [], 0
+                for number, count in enumerate(counts.tolist(), first):
+                    made = describe(np.append(ids[at:at + count], np.uint32(end_id)))
+                    rows += made
+                    owners += [number] * len(made)
+                    at += count
+                first += len(counts)
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), fields.values())]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), *columns], names=["key", *fields])
+
+    rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
+    names = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary"}
+    schema = ", ".join([f"key {rows.schema['key'].dataType.simpleString()}", *(f"{n} {names[t]}" for n, t in fields.items())])
+    return rows.mapInArrow(run, schema).withColumnRenamed("key", id_col)
