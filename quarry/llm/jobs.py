@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, language, packing, quality, toxicity
+from . import bpe, huffman, language, packing, quality, toxicity
+from ..session import scratch_dir
 from .samples import fold
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2  # documents kept out of training: this remainder of this many folds
@@ -64,3 +65,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with the sequence, and the place in it, that best-fit packing gives them."""
     placed = packing.pack(packing.cut_documents(read_documents(spark, folder)))
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_token_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's ids to a token file and read it back: place, length and checksum of each document."""
+    path = scratch_dir(spark, "token-file")
+    huffman.write_token_file(read_documents(spark, folder), path)
+    return huffman.read_token_file(spark, path)
