@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, huffman, language, packing, quality, toxicity
+from . import bpe, huffman, language, near_duplicates, packing, quality, toxicity
 from ..session import scratch_dir
 from .samples import fold
 
@@ -72,3 +72,8 @@ def document_token_file(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_dir(spark, "token-file")
     huffman.write_token_file(read_documents(spark, folder), path)
     return huffman.read_token_file(spark, path)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, over shingles of two words, and the one to keep of each."""
+    return near_duplicates.near_duplicates(read_documents(spark, folder), words=2, similarity=0.8)
