@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, huffman, language, near_duplicates, packing, quality, toxicity
+from . import bpe, huffman, language, near_duplicates, packing, quality, secrets, toxicity
 from ..session import scratch_dir
 from .samples import fold
 
@@ -77,3 +77,13 @@ def document_token_file(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, over shingles of two words, and the one to keep of each."""
     return near_duplicates.near_duplicates(read_documents(spark, folder), words=2, similarity=0.8)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: counts and a checksum of those of known form, and all spans."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit_random_strings(docs))
+    known = [secrets.ASSIGN, secrets.ACCESS, secrets.HEX]
+    return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in known),
+                        F.sha2(secrets.listed(*known), 256).alias("base_sha256"),
+                        secrets.listed(*secrets.KINDS).alias("spans"))
