@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, huffman, language, near_duplicates, packing, quality, secrets, toxicity
+from . import bpe, cover_tree, huffman, language, near_duplicates, neighbours, packing, quality, secrets, toxicity
 from ..session import scratch_dir
 from .samples import fold
 
@@ -87,3 +87,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in known),
                         F.sha2(secrets.listed(*known), 256).alias("base_sha256"),
                         secrets.listed(*secrets.KINDS).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every fiftieth id."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def highest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products, in whole numbers, of every hundredth id."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return cover_tree.highest_products(vectors, F.col("vec_id") % 100 == 0, 10)
