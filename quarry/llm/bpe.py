@@ -13,6 +13,7 @@ drops white space, and no decoder (decoded tokens are then joined by blanks).
 from __future__ import annotations
 
 import hashlib
+import json
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,7 +60,7 @@ class SegmentTreeBpe(WordEncoder):
 
     def __init__(self, spec: str):
         super().__init__(spec)
-        model = self.data["model"]
+        model = json.loads(spec)["model"]
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         # rank and merged id in one number, so that the lowest number has the lowest rank

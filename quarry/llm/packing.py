@@ -173,10 +173,12 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
             break
         open_gaps = in_run(gaps, "gap", [(r[0], r[1], r[2], m, 1, r[0] - r[3] * r[5]) for r, m in zip(runs, matches)])
         fitted = in_run(waiting, "length", [(r[3], r[4], r[2] * r[5], m, r[5], 0) for r, m in zip(runs, matches)])
-        joined = open_gaps.drop("slot").join(fitted.drop("left"), "match", "full_outer")
+        both = open_gaps.filter("match IS NOT NULL").drop("slot").join(fitted.drop("left"), "match")
         # what is left of a gap stays with the first of the pieces that it took
-        gap = F.when(F.coalesce("slot", F.lit(0)) == 0, F.coalesce("left", "gap"))
-        state = stored(joined.select("sequence_id", gap.alias("gap"), "piece_no", "length"), f"round-{step}")
+        both = both.select("sequence_id", F.when(F.col("slot") == 0, F.col("left")).alias("gap"), "piece_no", "length")
+        idle = open_gaps.filter("match IS NULL").select("sequence_id", "gap")
+        later = fitted.filter("match IS NULL").select("piece_no", "length")
+        state = stored(both.unionByName(idle, True).unionByName(later, True), f"round-{step}")
         placed.append(state.filter("sequence_id IS NOT NULL AND piece_no IS NOT NULL").select("piece_no", "sequence_id"))
     homes = placed[0]
     for more in placed[1:]:

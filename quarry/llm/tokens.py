@@ -65,7 +65,7 @@ class WordEncoder(dict):
         self.most = most
         self.library = Tokenizer.from_str(spec)
         self.model = self.library.model
-        self.data = data = json.loads(spec)
+        data = json.loads(spec)
         self.characters = byte_characters()
         self.byte_of = {c: b for b, c in enumerate(self.characters)}
         self.split = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
@@ -73,8 +73,8 @@ class WordEncoder(dict):
         self.special_parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
 
     def merge(self, word: bytes) -> list[int]:
-        characters = self.characters
-        return [t.id for t in self.model.tokenize("".join([characters[b] for b in word]))]
+        text = word.decode() if word.isalpha() else "".join([self.characters[b] for b in word])
+        return [t.id for t in self.model.tokenize(text)]
 
     def pre_tokens(self, text: str) -> list[bytes]:
         """The normalised pre-tokens of a text without special tokens."""
@@ -96,6 +96,13 @@ class WordEncoder(dict):
         if len(self) >= self.most:
             self.clear()
         text = word.decode("utf-8")
+        if text.isascii() or max(text) < LATIN_END:
+            # most words are letters with a stop or comma after them at most: only the letters are kept
+            normal = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).lower()
+            letters = normal.rstrip(".,")
+            if letters.isalpha():
+                ids = self.pre_token_ids(letters.encode())
+                return ids if len(letters) == len(normal) else ids + self.pre_token_ids(normal[len(letters):].encode())
         if "<|" in text:
             ids = b"".join(struct.pack("<I", self.special[part]) if part in self.special else
                            b"".join(map(self.pre_token_ids, self.pre_tokens(part)))
@@ -122,7 +129,7 @@ def worker_encoder(spec: str, kind: type[WordEncoder] = WordEncoder) -> WordEnco
     return _WORKER[key]
 
 
-SLICE = 16_000_000  # bytes of text encoded at once
+SLICE = 8_000_000  # bytes of text encoded at once
 
 
 def encode_batch(encoder: WordEncoder, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -143,8 +150,9 @@ def encode_batch(encoder: WordEncoder, texts: pa.Array) -> Iterator[tuple[np.nda
         words = coded.indices.to_numpy()
         size = sizes[words]
         ends = np.cumsum(size)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = known[np.arange(total) + np.repeat((np.cumsum(sizes) - sizes)[words] - (ends - size), size)]
+        index = np.repeat(((np.cumsum(sizes) - sizes)[words] - (ends - size)).astype(np.int32), size)
+        index += np.arange(len(index), dtype=np.int32)
+        ids = known[index]
         reached = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy())]
         yield ids, np.diff(reached, prepend=0)
         at = end
