@@ -2,17 +2,18 @@
 
 1. Each document becomes the set of its word shingles. Documents with equal sets form one class, and only the class's
    smallest id goes on.
-2. A signature has ``COORDINATES`` minima over the set. Two sets agree in a coordinate with a probability equal to
-   their similarity, so linked documents agree in at least ``matches`` of them, all but certainly.
+2. A coordinate of a signature is a pair of minima over the set, under two hash functions. Two sets agree in it with a
+   probability of their similarity squared, so linked documents agree in at least ``matches`` of them, all but certainly.
 3. Documents are posted under coordinate-value pairs. A pair that only one document has is skipped at
    once. Of the others a document needs only its rarest: if two documents agree in ``matches`` places, they
    meet under one of them even when each leaves out its ``matches - 1`` most frequent (prefix filter).
-4. Documents that meet are compared: first their signatures, and then, above the match threshold, their whole sets. Only
-   connections count, so documents already connected skip each other: first each document meets a few neighbours
-   in every list, which connects large groups of copies; then all pairs that are still in different components.
+4. A few lists of each document are cut into parts, and the whole sets in a part compared all at once. That connects groups of copies,
+   and tells which documents are kin, that is, similar but not enough.
+5. What is left are kin in different groups, compared in blocks, and documents that meet in a list but are not
+   kin yet: their signatures are compared, and above the match threshold their whole sets.
 
-Every link between different components is tested, so nothing is lost by skipping; a group of copies costs
-work in proportion to its size.
+Every pair that could connect two groups is tested; pairs within a connected group are skipped, and only
+links are written, never all pairs.
 """
 
 from __future__ import annotations
@@ -21,17 +22,19 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir, ship_package
 
-COORDINATES = 48
+COORDINATES = 32
 MISSED = 1e-5  # chance that a pair at the similarity threshold is below the match threshold
-LIST_PART = 256  # documents of a list in which neighbours are sought, about
-NEIGHBOURS = 4  # lists in which a document meets its neighbour at first
+BLOCK = 256  # documents compared with each other at once, about
+LISTS = 2  # lists of a document whose parts are compared at first
+KIN = 0.5  # similarity from which documents are kin
 _BASE = 0x5851F42D4C957F2D
 _SPAN = 1 << 20  # bytes of text hashed at once, unless one text is longer
 
@@ -59,8 +62,8 @@ class Shingler:
         self.of_byte[65:91] = self.of_byte[97:123]  # capitals count as small letters
         self.space = np.zeros(256, bool)
         self.space[[9, 10, 11, 12, 13, 32]] = True
-        self.scale = rng.integers(0, 1 << 32, (COORDINATES, 1), dtype=np.uint32) | np.uint32(1)
-        self.shift = rng.integers(0, 1 << 32, (COORDINATES, 1), dtype=np.uint32)
+        self.scale = rng.integers(0, 1 << 32, (2 * COORDINATES, 1), dtype=np.uint32) | np.uint32(1)
+        self.shift = rng.integers(0, 1 << 32, (2 * COORDINATES, 1), dtype=np.uint32)
         self.grow(_SPAN)
 
     def grow(self, size: int) -> None:
@@ -100,10 +103,10 @@ class Shingler:
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         low = shingles.astype(np.uint32)
-        lowest = np.full(COORDINATES, 0xFFFFFFFF, np.uint32)
+        lowest = np.full(2 * COORDINATES, 0xFFFFFFFF, np.uint32)
         for at in range(0, len(low), 4096):
             lowest = np.minimum(lowest, (low[at:at + 4096] * self.scale + self.shift).min(1))
-        return lowest
+        return lowest[::2] * np.uint32(0x9E3779B1) ^ lowest[1::2]
 
 
 def describe(docs: DataFrame, words: int, with_sets: bool, id_col: str, text_col: str) -> DataFrame:
@@ -154,6 +157,58 @@ def agreement(one: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda x, y: (x == y).cast("int")), F.lit(0), lambda a, x: a + x)
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets on the left with all on the right."""
+    columns, place = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    sizes = np.array([len(s) for s in (*left, *right)])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    held = np.bincount(place, minlength=len(columns)) > 1  # others are in no intersection
+    number = np.cumsum(held) - 1
+    owner, place = owner[held[place]], number[place[held[place]]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, int(held.sum()), 4096):
+        some = slice(*np.searchsorted(place, [at, at + 4096]))
+        member = np.zeros((len(sizes), 4096), np.float32)
+        member[owner[some], place[some] - at] = 1
+        counts += member[: len(left)] @ member[len(left):].T
+    return counts
+
+
+def links_of_blocks(members: DataFrame, keys: list[str], top: int, bottom: int) -> DataFrame:
+    """Compare the ``shingles`` of all documents with equal ``keys``: edges ``a``, ``b`` and ``linked``.
+
+    Each document gets one edge to the first one it is linked with, directly or through others in the block, and
+    likewise to the first of its kin. ``side`` 0 and 1 are compared with each other, or 2 with itself.
+    """
+    def first_of_group(near: np.ndarray) -> np.ndarray:
+        label = np.arange(len(near))
+        while True:
+            lower = np.minimum(label, np.where(near, label[None, :], len(near)).min(1))
+            lower = lower[lower]
+            if (lower == label).all():
+                return label
+            label = lower
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("doc")
+        ids, sets, side = frame["doc"].to_numpy(), list(frame["shingles"]), frame["side"].to_numpy()
+        found = []
+        if len(ids) > 1:
+            size = np.array(list(map(len, sets)), np.float64)
+            common = common_counts(sets, sets).astype(np.float64)
+            both = size[:, None] + size
+            for linked, near in ((True, common * (bottom + top) >= both * top), (False, common * (1 + KIN) >= both * KIN)):
+                near &= (side[:, None] != side) | (side == 2)
+                first = first_of_group(near)
+                moved = np.flatnonzero(first != np.arange(len(ids)))
+                found.append(pd.DataFrame({"a": ids[first[moved]], "b": ids[moved], "linked": linked}))
+        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "linked": []})
+
+    return members.groupBy(*keys).applyInPandas(run, "a long, b long, linked boolean")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``similarity`` or more, links of links included.
@@ -173,57 +228,64 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
 
     level = Fraction(similarity).limit_denominator(1000)
     top, bottom = level.numerator, level.denominator
-    matches = match_threshold(similarity)
+    matches = match_threshold(similarity ** 2)
     rows = store(describe(docs, words, False, id_col, text_col))
     classes = store(rows.filter("n > 0").groupBy("same").agg(F.min(F.struct("doc", "n", "signature")).alias("first"))
                     .select("same", "first.*"))
-    posts = classes.select("doc", "n", F.posexplode("signature").alias("place", "value"))
-    shared = posts.groupBy("place", "value").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    listed = (posts.join(shared, ["place", "value"]).groupBy("doc", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("holders", "place", "value"))).alias("posts"))
+    key = ["place", "value"]
+    posts = classes.select("doc", F.posexplode("signature").alias(*key))
+    shared = posts.groupBy(key).agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    listed = (posts.join(shared, key).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("holders", *key))).alias("posts"))
               .filter(F.size("posts") >= matches))
-    prefix = store(listed.select("doc", "n", F.explode(F.slice("posts", F.lit(1), F.size("posts") - (matches - 1))).alias("post"))
-                   .select("doc", "n", "post.*"))
-    wanted = prefix.select("doc").distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).join(wanted, "doc", "left_semi")
-    sets = store(describe(texts, words, True, "doc", "text").dropDuplicates(["doc"]).join(classes.select("doc", "signature"), "doc"))
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        sides = [sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("n", "signature", "shingles")), F.col("doc").alias(side))
-                 for side in "ab"]
-        common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-        enough = common * (bottom + top) >= (F.col("n_a") + F.col("n_b")) * top
-        alike = agreement(F.col("signature_a"), F.col("signature_b")) >= matches
-        return pairs.join(sides[0], "a").join(sides[1], "b").filter(F.when(alike, enough).otherwise(False)).select("a", "b")
-
-    # neighbours in a few lists of each document, long lists in parts
-    mixed = F.xxhash64("doc", "place")
-    some = Window.partitionBy("doc").orderBy(F.xxhash64("place", "value"))
-    part = F.pmod(mixed, F.ceil(F.col("holders") / LIST_PART)).alias("part")
-    chosen = prefix.withColumn("turn", F.row_number().over(some)).filter(F.col("turn") <= NEIGHBOURS)
-    beside = F.lag("doc").over(Window.partitionBy("place", "value", "part").orderBy(mixed, "doc"))
-    near = (chosen.select("doc", "place", "value", part).withColumn("other", beside).filter("other IS NOT NULL")
-            .select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct())
-    links = store(confirmed(near))
+    prefix = store(listed.select("doc", F.slice("posts", F.lit(1), F.size("posts") - (matches - 1)).alias("posts")))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    texts = texts.join(prefix.select("doc"), "doc", "left_semi")
+    sets = store(describe(texts, words, True, "doc", "text").dropDuplicates(["doc"]))
+
+    # the sets in a few lists of each document, long lists in parts
+    chosen = prefix.select("doc", F.explode(F.slice(F.sort_array("posts", False), 1, LISTS)).alias("post")).select("doc", "post.*")
+    part = F.pmod(F.xxhash64("doc", "place"), F.ceil(F.col("holders") / BLOCK))
+    beside = chosen.select("doc", *key, part.alias("part"), F.lit(2).alias("side")).join(sets, "doc")
+    edges = store(links_of_blocks(beside, [*key, "part"], top, bottom))
+
+    # kin that are not connected yet, in blocks
+    groups = components(edges.filter("linked"), store).withColumnRenamed("component", "linked_with")
+    kin = components(edges, store)
+    kin = store(kin.join(groups, "doc", "left").select("doc", F.col("component").alias("kin"), F.coalesce("linked_with", "doc").alias("linked_with")))
+    split = kin.groupBy("kin").agg(F.count(F.lit(1)).alias("members"), F.countDistinct("linked_with").alias("parts")).filter("parts > 1")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    mine = kin.join(split, "kin").select("doc", "kin", blocks.alias("blocks"), F.pmod(F.xxhash64("doc"), blocks).cast("int").alias("block"))
+    pairs = mine.select("doc", "kin", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    side = F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int"))
+    pairs = pairs.select("doc", "kin", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), side.alias("side"))
+    inside = links_of_blocks(pairs.join(sets, "doc"), ["kin", "one", "two"], top, bottom).filter("linked")
+
+    # documents that meet in a list and are not kin
+    placed = prefix.select("doc", F.explode("posts").alias("post")).select("doc", *(f"post.{c}" for c in key))
+    placed = store(placed.join(kin, "doc", "left").select("doc", *key, F.coalesce("kin", "doc").alias("kin")))
+    open_lists = placed.groupBy(key).agg(F.min("kin").alias("low"), F.max("kin").alias("high")).filter("low < high").select(key)
+    signed = placed.join(open_lists, key).join(classes.select("doc", "n", "signature"), "doc")
+    one, other = (signed.select(*key, *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "signature", "kin"))) for s in "ab")
+    apart = [one[c] == other[c] for c in key] + [
+        F.col("kin_a") < F.col("kin_b"), F.least("n_a", "n_b") * bottom >= F.greatest("n_a", "n_b") * top,
+        agreement(F.col("signature_a"), F.col("signature_b")) >= matches]
+    met = store(one.join(other, apart).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
+    few = store(sets.join(met.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc"))
+    with_sets = met.join(few.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a")), "a") \
+        .join(few.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b")), "b")
+    across = with_sets.filter(F.size(F.array_intersect("of_a", "of_b")) * (bottom + top) >= (F.col("n_a") + F.col("n_b")) * top)
+    links = edges.filter("linked").select("a", "b").unionAll(inside.select("a", "b")).unionAll(across.select("a", "b"))
     labels = components(links, store)
 
-    # every pair that meets in a list but is not connected yet
-    placed = store(prefix.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc")))
-    key = ["place", "value"]
-    mixed_lists = placed.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_posts = placed.join(mixed_lists.select(key), key).select("doc", "n", "component", *key)
-    groups = open_posts.select("component", *key).distinct()
-    meetings = (groups.withColumnRenamed("component", "left").join(groups.withColumnRenamed("component", "right"), key)
-                .filter(F.col("left") < F.col("right")))
-    one = open_posts.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("left"), *key)
-    other = open_posts.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("right"), *key)
-    sizes = F.least("n_a", "n_b") * bottom >= F.greatest("n_a", "n_b") * top
-    rest = meetings.join(one, [*key, "left"]).join(other, [*key, "right"]).filter(sizes).select("a", "b").distinct()
-    labels = components(links.unionAll(store(confirmed(rest))), store)
-
     home = classes.select("same", F.col("doc").alias("first")).join(labels.withColumnRenamed("doc", "first"), "first", "left")
     home = home.select("same", F.coalesce("component", "first").alias("component"))
     found = rows.join(home, (rows["same"] == home["same"]) & (rows["n"] > 0), "left")
     component = F.coalesce("component", "doc")
     return found.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
                         (component == F.col("doc")).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows without near-duplicates, and of each group of near-duplicates the row with the smallest id."""
+    found = near_duplicates(docs, words, similarity, id_col, text_col)
+    return docs.join(found.filter(~F.col("kept")).select(id_col), id_col, "left_anti").select(*docs.columns)
