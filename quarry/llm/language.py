@@ -11,6 +11,7 @@ import uuid
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from .samples import bounded_sample
 
 UNKNOWN = "und"  # language of texts without letters
 TRAINING_TEXTS = 1500  # texts that the model learns from, at most
+MAIN = 0.4  # share of its words that a text's main language has at least
 SPLICED = 0.3  # share of training chains made to switch language half way
 
 
@@ -37,6 +39,18 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     return fit(texts, labels, epochs=2, splice=SPLICED)
 
 
+def language_shares(texts: list[str | None], model: ChainModel, key: str) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's expected share of the words of each text, and whether a text has words with letters."""
+    sums = []
+    if model.labels:
+        for lengths, likely, letters in worker_tagger(key, model).tag(texts):
+            owner = np.repeat(np.arange(len(lengths)), lengths)
+            sums.append(np.stack([np.bincount(owner, p * letters, len(lengths)) for p in likely.T], 1))
+    total = np.concatenate(sums) if sums else np.zeros((len(texts), 1))
+    words = total.sum(1)
+    return total / np.maximum(words, 1e-9)[:, None], words > 0
+
+
 def identify(docs: DataFrame, model: ChainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The language of each text: ``id_col``, ``lang_pred``, ``score``, ``shares``.
 
@@ -52,16 +66,8 @@ def identify(docs: DataFrame, model: ChainModel, id_col: str = "doc_id", text_co
     def run(frames):
         labels = np.array([*shared.value.labels, UNKNOWN], dtype=object)
         for frame in frames:
-            sums = []
-            if len(labels) > 1:
-                for lengths, likely, letters in worker_tagger(key, shared.value).tag(frame["text"].tolist()):
-                    owner = np.repeat(np.arange(len(lengths)), lengths)
-                    sums.append(np.stack([np.bincount(owner, p * letters, len(lengths)) for p in likely.T], 1))
-            total = np.concatenate(sums) if sums else np.zeros((len(frame), 1))
-            words = total.sum(1)
-            shares = total / np.maximum(words, 1e-9)[:, None]
-            best = np.where(words > 0, shares.argmax(1), len(labels) - 1)
-            known = words > 0
+            shares, known = language_shares(frame["text"].tolist(), shared.value, key)
+            best = np.where(known, shares.argmax(1), len(labels) - 1)
             yield pd.DataFrame({
                 "key": frame["key"], "lang_pred": labels[best], "score": np.where(known, np.minimum(shares.max(1), 1), 0.0),
                 "shares": [dict(zip(labels, map(float, s))) if k else {} for s, k in zip(shares, known)]})
@@ -70,3 +76,20 @@ def identify(docs: DataFrame, model: ChainModel, id_col: str = "doc_id", text_co
     kind = rows.schema["key"].dataType.simpleString()
     return (rows.mapInPandas(run, f"key {kind}, lang_pred string, score double, shares map<string,double>")
             .withColumnRenamed("key", id_col))
+
+
+def keep_main_language(docs: DataFrame, model: ChainModel, least: float = MAIN, text_col: str = "text") -> DataFrame:
+    """The rows whose texts have a main language: one that at least ``least`` of the words with letters belong to.
+
+    Null texts and those without letters go. All columns stay as they are.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared, key, place = spark.sparkContext.broadcast(model), uuid.uuid4().hex, docs.columns.index(text_col)
+
+    def run(batches):
+        for batch in batches:
+            shares, known = language_shares(batch.column(place).to_pylist(), shared.value, key)
+            yield batch.filter(pa.array(known & (shares.max(1) >= least)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +124,20 @@ def fit_quality_model(labels: DataFrame, texts: DataFrame, id_col: str = "doc_id
     return fit_machine(*found, np.array([float(r[label_col] == 1) for r in rows]))
 
 
+def score_texts(machine: FactorisationMachine, texts: list[str | None], lengths: list[float]) -> np.ndarray:
+    """The probability that each text is good."""
+    scores, at = [np.zeros(0)], 0
+    while at < len(texts):
+        end, characters = at, 0
+        while end < len(texts) and (end == at or characters < SLICE):
+            characters += len(texts[end] or "")
+            end += 1
+        odds, _ = machine.raw(*features(texts[at:end], lengths[at:end]))
+        scores.append(1 / (1 + np.exp(-np.clip(odds.astype(np.float64), -30, 30))))
+        at = end
+    return np.concatenate(scores)
+
+
 def score_quality(docs: DataFrame, machine: FactorisationMachine, id_col: str = "doc_id", text_col: str = "text",
                   length_col: str = "n_chars") -> DataFrame:
     """``id_col`` and ``score``, the probability (0 to 1) that each whole text is good.
@@ -136,19 +151,25 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine, id_col: str =
 
     def run(frames):
         for frame in frames:
-            texts, lengths, scores = frame["text"].tolist(), frame["length"].tolist(), []
-            at = 0
-            while at < len(texts):
-                end, characters = at, 0
-                while end < len(texts) and (end == at or characters < SLICE):
-                    characters += len(texts[end] or "")
-                    end += 1
-                odds, _ = shared.value.raw(*features(texts[at:end], lengths[at:end]))
-                scores.append(1 / (1 + np.exp(-np.clip(odds.astype(np.float64), -30, 30))))
-                at = end
-            yield pd.DataFrame({"key": frame["key"], "score": np.concatenate(scores) if scores else []})
+            scores = score_texts(shared.value, frame["text"].tolist(), frame["length"].tolist())
+            yield pd.DataFrame({"key": frame["key"], "score": scores})
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"),
                        F.coalesce(F.col(length_col).cast("double"), F.lit(0.0)).alias("length"))
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInPandas(run, f"key {kind}, score double").withColumnRenamed("key", id_col)
+
+
+def keep_good(docs: DataFrame, machine: FactorisationMachine, least: float = GOOD, text_col: str = "text",
+              length_col: str = "n_chars") -> DataFrame:
+    """The rows whose texts score ``least`` or more; all columns stay as they are."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared, places = spark.sparkContext.broadcast(machine), [docs.columns.index(c) for c in (text_col, length_col)]
+
+    def run(batches):
+        for batch in batches:
+            texts, lengths = (batch.column(p).to_pylist() for p in places)
+            yield batch.filter(pa.array(score_texts(shared.value, texts, lengths) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

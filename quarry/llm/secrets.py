@@ -124,3 +124,13 @@ def redacted(text: Column) -> Column:
     spans = F.sort_array(F.concat(*KINDS))
     masked = F.aggregate(spans, zero, cut, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, masked).otherwise(text)
+
+
+def mask_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """The same rows and columns with a mask in place of each secret, and lengths brought up to date."""
+    apart = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    found = find_secrets(apart, ratios, "row", "text").withColumn("masked", redacted(F.col("text")))
+    changed = {text_col: F.col("masked"),
+               length_col: F.when(F.col("masked") != F.col("text"), F.length("masked").cast(docs.schema[length_col].dataType))
+               .otherwise(F.col("row")[length_col])}
+    return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
