@@ -23,9 +23,21 @@ from pyspark.sql import types as T
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+# JSON allows a key to occur twice; the last one counts.
+REPEATED_KEYS = ("spark.sql.variant.allowDuplicateKeys", "true")
+FIRST_MILLIS, LAST_MILLIS = -62135596800000, 253402300799999  # years 1 to 9999
+
+
 def payload_variant(payload: Column) -> Column:
-    """The payload parsed as JSON into a variant; null when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """The payload parsed as JSON into a variant; null when it is not valid JSON.
+
+    The parser stops after the first value and ignores what follows. Within brackets as well as within
+    braces, text after the value is an error.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
+    alone = F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(keyed.isNotNull() & alone, F.variant_get(listed, "$[0]", "variant"))
 
 
 def _type_of(v: Column, path: str) -> Column:
@@ -34,8 +46,7 @@ def _type_of(v: Column, path: str) -> Column:
 
 def post_id(v: Column) -> Column:
     """The ``id`` of a JSON object when it is an integer, else null (so the record is not a post)."""
-    return F.when(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")) & (_type_of(v, "$.id") == F.lit("BIGINT")),
-                  F.variant_get(v, "$.id", "bigint"))
+    return F.when(_type_of(v, "$.id") == F.lit("BIGINT"), F.variant_get(v, "$.id", "bigint"))
 
 
 def hashtag_texts(v: Column, path: str = "$.entities.hashtags") -> Column:
@@ -51,12 +62,12 @@ def hashtag_texts(v: Column, path: str = "$.entities.hashtags") -> Column:
 
 
 def created_at_ntz(v: Column) -> Column:
-    """``created_at`` epoch milliseconds as a UTC wall-clock ``timestamp_ntz``; null unless a number."""
+    """``created_at`` epoch milliseconds as a UTC wall-clock ``timestamp_ntz``; null unless a number in the years 1 to 9999."""
     t = _type_of(v, "$.created_at")
     is_number = F.startswith(t, F.lit("BIGINT")) | F.startswith(t, F.lit("DECIMAL")) | \
         F.startswith(t, F.lit("DOUBLE")) | F.startswith(t, F.lit("FLOAT"))
     millis = F.when(is_number, F.try_variant_get(v, "$.created_at", "bigint"))
-    return F.timestamp_add("MILLISECOND", millis, F.expr(EPOCH_NTZ))
+    return F.timestamp_add("MILLISECOND", F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), millis), F.expr(EPOCH_NTZ))
 
 
 def lang(v: Column) -> Column:
@@ -71,15 +82,17 @@ def literal_as_json(literal: Column) -> Column:
     """JSON text with the meaning of a Python literal free of double quotes and backslashes, else null.
 
     Splitting on single quotes alternates outside and inside string contents; only the outside
-    parts get the constants respelled.
+    parts get the constants respelled. JSON's own constants are no Python, so a literal with one is null.
     """
     def outside(part: Column) -> Column:
         for py, js in _CONSTANTS:
             part = F.replace(part, F.lit(py), F.lit(js))
         return part
 
-    parts = F.transform(F.split(literal, "'"), lambda part, i: F.when(i % 2 == 0, outside(part)).otherwise(part))
-    simple = ~literal.contains('"') & ~literal.contains("\\")
+    split = F.split(literal, "'")
+    parts = F.transform(split, lambda part, i: F.when(i % 2 == 0, outside(part)).otherwise(part))
+    foreign = F.exists(F.filter(split, lambda part, i: i % 2 == 0), lambda part: part.rlike(r"\b(null|true|false)\b"))
+    simple = ~literal.contains('"') & ~literal.contains("\\") & ~foreign
     return F.when(simple, F.array_join(parts, '"'))
 
 

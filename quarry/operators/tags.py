@@ -22,6 +22,7 @@ MESSAGE_ORDER = ("received_at", "topic_partition", "msg_offset")
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Topic records with ``post_id`` (null for records that are not posts) and decoded fields."""
+    messages.sparkSession.conf.set(*posts.REPEATED_KEYS)
     v = posts.payload_variant(F.col("payload"))
     return messages.select(
         "*", posts.post_id(v).alias("post_id"), posts.created_at_ntz(v).alias("created_at"),
@@ -40,19 +41,16 @@ def archive_tag_texts(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     """``(post_id, *keep, _tags)``: every archive post's hashtag list (null where an element has no string
     text; empty for null or unreadable entities).
 
-    Literals that read as JSON once respelled are decoded in the JVM; only the others reach the
-    Python parser, so the Python UDF sees a small share of the rows.
+    One pass: literals that read as JSON once respelled are decoded in the JVM, and the Python parser
+    gets null in their place, so it works on a small share of the rows.
     """
     ship_package(archive.sparkSession)
-    v = F.try_parse_json(posts.literal_as_json(F.col("entities")))
+    archive.sparkSession.conf.set(*posts.REPEATED_KEYS)
+    v = posts.payload_variant(posts.literal_as_json(F.col("entities")))
     staged = archive.select("post_id", *keep, "entities", v.alias("_v"))
-    fast = staged.filter(F.col("_v").isNotNull()).select(
-        "post_id", *keep, posts.hashtag_texts(F.col("_v"), "$.hashtags").alias("_tags"))
-    slow = staged.filter(F.col("_v").isNull() & F.col("entities").isNotNull()).select(
-        "post_id", *keep, posts.archive_hashtag_texts(F.col("entities")).alias("_tags"))
-    missing = staged.filter(F.col("entities").isNull()).select(
-        "post_id", *keep, F.array().cast("array<string>").alias("_tags"))
-    return fast.unionByName(slow).unionByName(missing)
+    fast = F.when(F.col("_v").isNotNull(), posts.hashtag_texts(F.col("_v"), "$.hashtags"))
+    rest = posts.archive_hashtag_texts(F.when(F.col("_v").isNull(), F.col("entities")))
+    return staged.select("post_id", *keep, F.coalesce(fast, rest).alias("_tags"))
 
 
 def hashtags_from_archive(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
