@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import cut_lineage
-
 
 def run_sql(spark: SparkSession, statement: str, **views: DataFrame) -> DataFrame:
-    """Register ``views`` (name -> DataFrame), run ``statement`` and drop the views again.
+    """Register ``views`` (name -> DataFrame), plan ``statement`` and drop the views again.
 
-    The result is checkpointed into the shared checkpoint folder before the views are dropped, so it
-    stays valid afterwards; a caller that wants a lazy result can register views with
-    ``createOrReplaceTempView`` and call ``spark.sql`` directly.
+    The result is lazy and stays valid: its plan refers to the DataFrames, not to the names. A
+    temporary view of the caller's that has one of the names is put back.
     """
+    taken = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    before = {name: spark.table(name) for name in views if name.lower() in taken}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     try:
-        return cut_lineage(spark.sql(statement))
+        return spark.sql(statement)
     finally:
         for name in views:
-            spark.catalog.dropTempView(name)
+            if name in before:
+                before[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)

@@ -70,7 +70,7 @@ def test_ingest_of_delivered_table_keeps_every_row(spark, odd, tmp_path):
     ingest.ingest_activity_files(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "q"),
                                  str(tmp_path / "c"), files_per_batch=1)
     accepted = ingest.read_activity_table(spark, str(tmp_path / "t"))
-    rejected = spark.read.parquet(str(tmp_path / "q")).drop("reason", "batch")
+    rejected = spark.read.parquet(str(tmp_path / "q")).drop("reason", "raw_row", "batch")
     assert rows_of(accepted.unionByName(rejected)) == rows_of(log)
     assert rows_of(accepted) == rows_of(log.filter("item_id IS NOT NULL AND ts IS NOT NULL"))
 
