@@ -7,10 +7,11 @@ counted with partial aggregation; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text as tf
+from .numbering import dense_number
 
 MIN_DF = 2
 MAX_TERMS = 1 << 18
@@ -65,12 +66,9 @@ def vocabulary(pairs: DataFrame, min_df: int = MIN_DF, max_terms: int = MAX_TERM
     per_term = (per_side.groupBy("term")
                 .agg(F.sum("c").cast("long").alias("tf"), F.count(F.lit(1)).alias("df"))
                 .filter(F.col("df") >= min_df))
-    order = [F.col("tf").desc(), F.col("term").asc()]
-    # The cap is the vocabulary's own parameter: a top-k keeps at most max_terms rows per task, and
-    # the numbering window then sees at most max_terms rows.
-    top = per_term.orderBy(*order).limit(max_terms)
-    return top.select("term", (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("term_index"),
-                      "tf", "df")
+    order = [F.col("tf").desc(), F.col("term").asc()]  # the cap is the vocabulary's own parameter
+    numbered = dense_number(per_term, order, name="term_index", start=0).filter(F.col("term_index") < max_terms)
+    return numbered.select("term", F.col("term_index").cast("int").alias("term_index"), "tf", "df")
 
 
 def documents(pairs: DataFrame) -> DataFrame:
