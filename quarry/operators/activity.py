@@ -174,3 +174,29 @@ def reports_from_base(base: DataFrame) -> dict[str, DataFrame]:
         "daily_activity": _period_sum(base, "day", "items"),
         "top_author_of_year": top,
     }
+
+
+def leaders_by_day(df: DataFrame) -> DataFrame:
+    return leaders_by_period(df, "day", "discussed")
+
+
+def author_profile(df: DataFrame) -> DataFrame:
+    """Rows per author and exact event value, with the author's first and last active day.
+
+    An author has few event values, so the window over the counts sees a few rows per author.
+    """
+    day = dates.day(F.col("ts"))
+    counts = df.groupBy("author", "event").agg(F.count(F.lit(1)).alias("n"), F.min(day).alias("_first"), F.max(day).alias("_last"))
+    author = Window.partitionBy("author")
+    return counts.select("author", "event", "n", F.min("_first").over(author).alias("first_day"),
+                         F.max("_last").over(author).alias("last_day"))
+
+
+def lifecycles(df: DataFrame) -> DataFrame:
+    """Each item from its first ``opened`` to its first ``merged`` row, with its discussion and authors."""
+    at = lambda event: F.min(F.when(F.col("event") == event, F.col("ts")))
+    items = df.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(
+        at("opened").alias("opened_at"), at("merged").alias("merged_at"),
+        F.count_if(F.col("event") == "discussed").alias("n_discussed"), F.count_distinct("author").alias("n_authors"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("opened_at"), F.col("merged_at")) / F.lit(1e6)
+    return items.select("item_id", "opened_at", "merged_at", seconds.alias("merge_seconds"), "n_discussed", "n_authors")

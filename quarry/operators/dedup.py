@@ -190,3 +190,30 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")
             .select(F.col("v").alias("doc_id"), F.col("label").alias("group_id"), "group_size"))
+
+
+def label_conflicts(pairs: DataFrame) -> DataFrame:
+    """Pairs labelled 0 whose questions are connected by pairs labelled 1.
+
+    ``(pair_id, id1, id2, set_id, set_size, direct)``: the connected set's smallest question and size, and whether a
+    pair of the same two questions is labelled 1. A question compared with itself is always listed.
+    """
+    linked = pairs.filter("is_duplicate = 1").select(F.least("id1", "id2").alias("low"), F.greatest("id1", "id2").alias("high")).distinct()
+    sets = connected_groups(linked.select(F.col("low").alias("id1"), F.col("high").alias("id2")))
+    side = lambda n: sets.select(F.col("doc_id").alias(f"id{n}"), F.col("group_id").alias(f"_set{n}"), F.col("group_size").alias(f"_size{n}"))
+    apart = pairs.filter("is_duplicate = 0").select("pair_id", "id1", "id2").join(side(1), "id1", "left").join(side(2), "id2", "left")
+    set_id = F.coalesce("_set1", "id1")
+    same = apart.filter(set_id == F.coalesce("_set2", "id2"))
+    direct = linked.withColumn("_direct", F.lit(True))
+    found = same.withColumns({"low": F.least("id1", "id2"), "high": F.greatest("id1", "id2")}).join(direct, ["low", "high"], "left")
+    return found.select("pair_id", "id1", "id2", set_id.alias("set_id"), F.coalesce("_size1", F.lit(1)).cast("long").alias("set_size"),
+                        F.coalesce("_direct", F.lit(False)).alias("direct"))
+
+
+def pair_term_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(pair_id, common, together)``: sizes of intersection and union of the two questions' ``terms``."""
+    side = lambda n: sets.select(F.col("doc_id").alias(f"id{n}"), F.col("terms").alias(f"_t{n}"))
+    joined = pairs.select("pair_id", "id1", "id2").join(side(1), "id1", "left").join(side(2), "id2", "left")
+    one, other = (F.coalesce(c, F.array().cast("array<int>")) for c in ("_t1", "_t2"))
+    common = F.size(F.array_intersect(one, other))
+    return joined.select("pair_id", common.alias("common"), (F.size(one) + F.size(other) - common).alias("together"))

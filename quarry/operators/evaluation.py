@@ -46,3 +46,17 @@ def metrics_by(df: DataFrame, keys: Sequence[str], actual: str = "actual",
                predicted: str = "predicted") -> DataFrame:
     """The metrics row for each value of ``keys`` (for sweeps over a parameter)."""
     return _ratios(df.groupBy(*keys).agg(*_cells(F.col(actual), F.col(predicted))))
+
+
+def collision_curve(scored: DataFrame, bands: int = 5, rows: int = 6) -> DataFrame:
+    """Per tenth of the Jaccard scale: pairs, pairs predicted, their share, and the share that ``bands`` of ``rows`` values expect.
+
+    ``scored`` holds ``common``, ``together`` (sizes of intersection and union) and ``predicted``; pairs without any
+    element have no similarity and are left out.
+    """
+    similarity = F.col("common") / F.col("together")
+    decile = F.least(F.lit(9), F.floor(F.expr("10 * common div together"))).cast("int")
+    return (scored.filter("together > 0").groupBy(decile.alias("decile"))
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.sum("predicted").cast("long").alias("n_predicted"),
+                 F.avg(1 - (1 - similarity ** rows) ** bands).alias("expected"))
+            .select("decile", "n_pairs", "n_predicted", (F.col("n_predicted") / F.col("n_pairs")).alias("share"), "expected"))

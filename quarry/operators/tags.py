@@ -80,3 +80,10 @@ def frequency_vector(freqs: DataFrame, first_cols: Sequence[str] = ("first_post_
     else:
         raise ValueError("order must be 'first_seen' or 'count'")
     return dense_number(freqs, keys, name="pos", by=by).select(*by, "pos", "tag", "freq")
+
+
+def case_variants(occurrences: DataFrame) -> DataFrame:
+    """Tags whose word occurs in several case forms: ``(word, tag, freq, word_freq)``."""
+    forms = occurrences.groupBy("tag").agg(F.count(F.lit(1)).alias("freq")).withColumn("word", F.lower("tag"))
+    words = forms.groupBy("word").agg(F.sum("freq").alias("word_freq"), F.count(F.lit(1)).alias("_forms")).filter("_forms > 1")
+    return forms.join(words, "word").select("word", "tag", "freq", "word_freq")

@@ -166,3 +166,18 @@ def activity_report_suite(spark: SparkSession, base_dir: str, out_dir: str | Non
 def sql_view_query(spark: SparkSession, base_dir: str, statement: str = DAILY_ACTIVITY_SPARK_SQL) -> DataFrame:
     """Run a SQL statement over ``pr_events`` registered as a temporary view, then drop the view."""
     return run_sql(spark, statement, pr_events=read_activity(spark, base_dir))
+
+
+def leaders_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each calendar day, the authors with the most discussed events, ties kept."""
+    return ops.leaders_by_day(read_activity(spark, base_dir))
+
+
+def author_event_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per author, rows of each event type and the first and last day active."""
+    return ops.author_profile(read_activity(spark, base_dir))
+
+
+def pull_request_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each pull request's opening, merge, time between them, discussion and number of authors."""
+    return ops.lifecycles(read_activity(spark, base_dir))

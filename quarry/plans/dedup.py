@@ -161,9 +161,47 @@ def question_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def question_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clusters of questions linked transitively by verified near-duplicate pairs."""
-    edges = question_near_duplicates(spark, base_dir).select("id1", "id2")
-    return dd.connected_groups(edges)
+    """Clusters of questions linked transitively by verified near-duplicate pairs.
+
+    Questions with the same words are near-duplicates of each other. Only the one with the smallest id is compared with
+    other questions; the rest are linked to it, so a question repeated many times costs one link each.
+    """
+    pairs = read_pairs(spark, base_dir)
+    docs, signatures = tx.documents(pairs), signatures_of(pairs)
+    words = docs.select("doc_id", F.sort_array(F.array_distinct(tf.tokenize(tf.normalize(F.col("text"))))).alias("words"))
+    signed = cut_lineage(words.join(signatures.select("doc_id"), "doc_id", "left_semi"))
+    firsts = signed.groupBy("words").agg(F.min("doc_id").alias("id1"))
+    repeats = signed.join(firsts, "words").filter("doc_id != id1").select("id1", F.col("doc_id").alias("id2"))
+    compared = signatures.join(firsts.select(F.col("id1").alias("doc_id")), "doc_id", "left_semi")
+    near = dd.near_duplicates(dd.candidate_pairs(dd.lsh_bands(compared)), docs).select("id1", "id2")
+    return dd.connected_groups(near.unionByName(repeats))
+
+
+def duplicate_group_sizes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How many near-duplicate groups there are of each size, and the first group of that size.
+
+    Writes every group with its size, largest first, to ``<out_dir>/groups``.
+    """
+    out = (out_dir or scratch_dir(spark, "group-sizes")).rstrip("/")
+    groups = question_duplicate_groups(spark, base_dir).groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    groups.orderBy(F.desc("group_size"), "group_id").write.parquet(f"{out}/groups")
+    return spark.read.parquet(f"{out}/groups").groupBy("group_size").agg(
+        F.count(F.lit(1)).alias("n_groups"), F.sum("group_size").alias("n_questions"), F.min("group_id").alias("first_group_id"))
+
+
+def question_label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs labelled "not a duplicate" whose questions other labels connect, directly or through further questions."""
+    return dd.label_conflicts(read_pairs(spark, base_dir))
+
+
+def lsh_collision_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each tenth of the Jaccard scale, the share of pairs that the banding predicts and the share theory expects."""
+    pairs = read_pairs(spark, base_dir)
+    vocab = tx.vocabulary(pairs)
+    terms = cut_lineage(tx.distinct_terms(pairs).join(F.broadcast(vocab.select("term", "term_index")), "term"))
+    sets = terms.groupBy("doc_id").agg(F.collect_list("term_index").alias("terms"))
+    signatures = cut_lineage(dd.minhash_signatures(terms.select("doc_id", "term"), vocab))
+    return ev.collision_curve(dd.pair_term_overlap(pairs, sets).join(dd.pair_predictions(pairs, signatures), "pair_id"))
 
 
 def lsh_band_sweep(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..operators import histogram as hg
 from ..operators import tags as tg
 from ..session import cut_lineage, scratch_dir
-from ..sources.tables import read_archive, read_messages, read_tag_probes, read_track_rules
+from ..sources.tables import read_archive, read_messages, read_table, read_tag_probes, read_track_rules
 from ..streaming import topic
 
 EXACT_BUCKETS = 10
@@ -182,3 +182,8 @@ def archive_track_filter(spark: SparkSession, base_dir: str) -> DataFrame:
         "post_id", "lang", F.filter("_tags", lambda t: t.isNotNull()).alias("tags"))
     return posts.filter(F.col("lang").isin(*langs) &
                         F.arrays_overlap(F.transform("tags", lambda t: F.lower(t)), wanted))
+
+
+def tag_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtags of the wide topic that occur in more than one case form, with the count of each form."""
+    return tg.case_variants(tg.hashtags_from_json(read_table(spark, base_dir, "topic_records")))
