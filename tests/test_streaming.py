@@ -135,15 +135,23 @@ def _snapshot_run(spark, source, tmp_path, name, files, partitions=None):
     return str(out / "out")
 
 
+def _vectors(spark, out):
+    """All counts at each snapshot, from the changes."""
+    vectors, now = {}, {}
+    changes = jobs.read_snapshot_table(spark, out, "vectors").collect()
+    for epoch in range(1, max((r.epoch for r in changes), default=0) + 1):
+        now = now | {r.pos: (r.tag, r.freq) for r in changes if r.epoch == epoch}
+        vectors[epoch] = now
+    return vectors
+
+
 def test_snapshots_equal_python_and_do_not_depend_on_batches(spark, odd, topic_dir, tmp_path):
     msgs = _python_messages(spark, odd)
     one = _snapshot_run(spark, topic_dir, tmp_path, "one", None)
     split = _snapshot_run(spark, topic_dir, tmp_path, "split", 1)
     for part in ("snapshots", "vectors", "epochs"):
         assert rows_of(jobs.read_snapshot_table(spark, one, part)) == rows_of(jobs.read_snapshot_table(spark, split, part))
-    vectors = {}
-    for r in jobs.read_snapshot_table(spark, one, "vectors").collect():
-        vectors.setdefault(r.epoch, {})[r.pos] = (r.tag, r.freq)
+    vectors = _vectors(spark, one)
     stats = {}
     for r in jobs.read_snapshot_table(spark, one, "snapshots").collect():
         stats.setdefault(r.epoch, []).append(r)
@@ -225,19 +233,11 @@ def test_snapshots_across_two_partitions(spark, odd, tmp_path):
             shutil.copy(target / name, src / f"{order:03d}.parquet")
             os.utime(src / f"{order:03d}.parquet", (1_600_000_000 + order, 1_600_000_000 + order))
             order += 1
-    out = _snapshot_run(spark, str(src), tmp_path, "two", 1, partitions=[0, 1])
+    out = _snapshot_run(spark, str(src), tmp_path, "two", 1)
     rows = msgs.collect()
-    latest = {}
-    for r in rows:
-        k = (r.received_at, r.topic_partition, r.msg_offset)
-        latest[r.topic_partition] = max(latest.get(r.topic_partition, k), k)
-    frontier = min(latest.values())
-    final = sorted((r.received_at, r.topic_partition, r.msg_offset, r.payload) for r in rows
-                   if (r.received_at, r.topic_partition, r.msg_offset) <= frontier)
+    final = sorted((r.received_at, r.topic_partition, r.msg_offset, r.payload) for r in rows)
     epochs = len(final) // 100
-    vectors = {}
-    for r in jobs.read_snapshot_table(spark, out, "vectors").collect():
-        vectors.setdefault(r.epoch, {})[r.pos] = (r.tag, r.freq)
+    vectors = _vectors(spark, out)
     assert sorted(r.epoch for r in jobs.read_snapshot_table(spark, out, "epochs").collect()) == list(range(1, epochs + 1))
     counts, first = Counter(), {}
     for i, (_, _, _, payload) in enumerate(final[:100 * epochs]):
@@ -253,3 +253,10 @@ def test_snapshots_across_two_partitions(spark, odd, tmp_path):
             e = (i + 1) // 100
             ordered = sorted(counts, key=lambda t: first[t])
             assert [vectors[e][k + 1] for k in range(len(ordered))] == [(t, counts[t]) for t in ordered]
+
+
+def test_snapshots_survive_a_crash_during_the_first_commit(spark, odd, topic_dir, tmp_path):
+    state = tmp_path / "run" / "state" / "progress" / "epoch=1" / "_temporary"
+    state.mkdir(parents=True)  # what a writer leaves that died before its first file
+    out = _snapshot_run(spark, topic_dir, tmp_path, "run", 2)
+    assert jobs.read_snapshot_table(spark, out, "epochs").count() == read_messages(spark, odd).count() // 100
