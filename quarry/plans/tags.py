@@ -171,17 +171,10 @@ def _one_row(*frames: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- capture filter (batch form)
 def archive_track_filter(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archived posts in a tracked language carrying a tracked tag (ignoring case).
-
-    The rule table is a short, size-checked parameter list, so the filter is a row-wise predicate
-    with the tracked values as literals: no join and no shuffle.
-    """
-    tracked_tags, langs = topic.tracked_rules(read_track_rules(spark, base_dir))
-    wanted = F.array(*[F.lit(t.lower()) for t in tracked_tags]) if tracked_tags else F.array().cast("array<string>")
+    """Archived posts in a tracked language carrying a tracked tag (ignoring case)."""
     posts = tg.archive_tag_texts(read_archive(spark, base_dir), keep=("lang",)).select(
         "post_id", "lang", F.filter("_tags", lambda t: t.isNotNull()).alias("tags"))
-    return posts.filter(F.col("lang").isin(*langs) &
-                        F.arrays_overlap(F.transform("tags", lambda t: F.lower(t)), wanted))
+    return topic.track_filter(posts, read_track_rules(spark, base_dir))
 
 
 def tag_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:

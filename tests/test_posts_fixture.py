@@ -58,7 +58,8 @@ def test_two_bucket_histogram_and_point_errors(spark, messages):
 
 
 def test_track_filter(messages):
-    kept = topic.track_filter(topic.decode(messages), ["rain"], ["en"])
+    rules = messages.sparkSession.createDataFrame([("tag", "rain"), ("lang", "en")], "kind string, rule_value string")
+    kept = topic.track_filter(topic.decode(messages), rules)
     assert sorted(r.post_id for r in kept.collect()) == [0, 3]
 
 
@@ -67,11 +68,10 @@ def test_snapshots_every_two_messages(spark, messages, tmp_path):
     messages.coalesce(1).write.parquet(str(src))
     jobs.run_histogram_snapshots(topic.subscribe(spark, str(src)), str(tmp_path / "out"), str(tmp_path / "state"),
                                  str(tmp_path / "ckpt"), every=2, buckets=5, delta=1.2)
-    vectors = {}
-    for r in jobs.read_snapshot_table(spark, str(tmp_path / "out"), "vectors").collect():
-        vectors.setdefault(r.epoch, []).append((r.pos, r.freq))
-    assert [f for _, f in sorted(vectors[1])] == [1, 1]
-    assert [f for _, f in sorted(vectors[2])] == [3, 1, 2, 1]
+    changes = jobs.read_snapshot_table(spark, str(tmp_path / "out"), "vectors").collect()
+    first, second = ({r.pos: r.freq for r in changes if r.epoch == epoch} for epoch in (1, 2))
+    assert first == {1: 1, 2: 1}
+    assert second == {1: 3, 3: 2, 4: 1}  # the second tag did not occur again
     totals = {r.epoch: (r.n_tags, r.n_buckets, r.sse) for r in jobs.snapshot_total_error(spark, str(tmp_path / "out")).collect()}
     assert totals == {1: (2, 2, 0.0), 2: (4, 4, 0.0)}
 

@@ -121,8 +121,7 @@ def test_library_names_no_data_folder():
 def test_tracked_tags_are_trimmed(spark, value):
     from quarry.streaming.topic import tracked_rules
     rules = spark.createDataFrame([(1, "tag", value), (2, "lang", "en")], "rule_id int, kind string, rule_value string")
-    tags, langs = tracked_rules(rules)
-    assert [t.lower() for t in tags] == ["tag"] and langs == ["en"]
+    assert tuple(tracked_rules(rules).first()) == (["tag"], ["en"])
 
 
 def test_reads_fully_quoted_export(spark, tmp_path):

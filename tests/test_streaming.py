@@ -114,11 +114,11 @@ def _is_post(payload):
 
 
 def test_capture_equals_batch_filter(spark, odd, topic_dir, tmp_path):
-    tags, langs = topic.tracked_rules(read_track_rules(spark, odd))
-    jobs.run_capture(topic.subscribe(spark, topic_dir, max_per_trigger=1), tags, langs, str(tmp_path / "pub"),
-                     str(tmp_path / "ck"))
+    rules = read_track_rules(spark, odd)
+    jobs.run_capture(topic.subscribe(spark, topic_dir, max_per_trigger=1), rules, str(tmp_path / "pub"), str(tmp_path / "ck"))
+    jobs.run_track_filter(topic.subscribe(spark, topic_dir), rules, str(tmp_path / "kept"), str(tmp_path / "ck2"))
     got = rows_of(spark.read.parquet(str(tmp_path / "pub")))
-    tracked = {t.lower() for t in tags}
+    tracked, langs = topic.tracked_rules(rules).first()
     expected = []
     for r, t in _python_messages(spark, odd):
         if _is_post(r.payload):
@@ -126,6 +126,8 @@ def test_capture_equals_batch_filter(spark, odd, topic_dir, tmp_path):
             if v.get("lang") in langs and any(x.lower() in tracked for x in t):
                 expected.append((r.topic_partition, r.msg_offset, v["id"], r.payload))
     assert got == sorted(expected, key=repr)
+    kept = spark.read.parquet(str(tmp_path / "kept")).select("topic_partition", "msg_offset", "post_id").collect()
+    assert sorted(map(tuple, kept)) == sorted(e[:3] for e in expected)
 
 
 def _snapshot_run(spark, source, tmp_path, name, files, partitions=None):
