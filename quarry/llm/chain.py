@@ -18,9 +18,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from .workers import keep
+
 CHAIN = 64  # words of a chain
 BUCKETS = 1 << 18  # hashed features
-CACHED_WORDS = 500_000  # words kept per worker; when full, the cache starts afresh
+CACHED_WORDS = 400_000  # words kept per worker; when full, the cache starts afresh
 SLICE = 1_500_000  # characters of text tagged at once
 _B = np.uint64(0x9E3779B97F4A7C15)
 _STRIP = re.compile(r"^[\W\d_]+|[\W\d_]+$")
@@ -252,12 +254,6 @@ class Tagger(dict):
             at = end
 
 
-_TAGGERS: dict[str, Tagger] = {}
-
-
 def worker_tagger(key: str, model: ChainModel) -> Tagger:
-    """This worker's tagger of the model that ``key`` names, one at a time."""
-    if key not in _TAGGERS:
-        _TAGGERS.clear()
-        _TAGGERS[key] = Tagger(model)
-    return _TAGGERS[key]
+    """This worker's tagger of the model that ``key`` names, with the words that it has met."""
+    return keep(key, lambda: Tagger(model))

@@ -27,11 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tokens import encode_documents
+from ..session import ship_package
+from .tokens import broadcast_tokenizer, encode_batch, worker_encoder
+from .workers import let_go
 
 LONGEST = 18  # bits of a code, at most
 CHECKPOINT = 256  # ids between two checkpoints
-BLOCK = 1 << 16  # ids after which a block ends with its document
+BLOCK = 1 << 19  # ids after which a block ends with its document
 TOGETHER = 1 << 20  # ids coded at once, about
 END_ID = 2  # id after each document
 BLOCK_SCHEMA = ("part int, block int, start long, doc_ids array<long>, doc_tokens array<long>, payload binary, "
@@ -75,23 +77,36 @@ def canonical_codes(lengths: np.ndarray) -> np.ndarray:
     return codes
 
 
-def encode_ids(ids: np.ndarray, sizes: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The bit stream of several documents' ids, and the bit at which each run of ``CHECKPOINT`` ids begins."""
-    bits = lengths[ids]
+def encoding_table(lengths: np.ndarray) -> np.ndarray:
+    """Code and, in the lowest five bits, its length for each symbol."""
+    return (canonical_codes(lengths) << 5 | lengths).astype(np.uint32)
+
+
+def encode_ids(ids: np.ndarray, sizes: np.ndarray, table: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The bit stream of several documents' ids, and the bit at which each run of ``CHECKPOINT`` ids begins.
+
+    Holds up to 100 million ids: bit positions are 32-bit numbers.
+    """
+    code = table[ids]
+    bits = (code & np.uint32(31)).astype(np.int32)
     ends = np.cumsum(sizes)
-    reached = np.concatenate([[0], np.cumsum(bits)])
-    doc_bits = reached[ends] - reached[ends - sizes]
+    reached = np.zeros(len(ids) + 1, np.int32)
+    np.cumsum(bits, out=reached[1:])
+    doc_bits = (reached[ends] - reached[ends - sizes]).astype(np.int64)
     doc_bytes = (doc_bits + 7) // 8
     shift = (np.cumsum(doc_bytes) - doc_bytes) * 8 - reached[ends - sizes]
-    at = reached[:-1] + np.repeat(shift, sizes)
-    word = codes[ids] << (32 - bits - (at & 7))  # a code and its offset in the first byte fit into four bytes
+    at = reached[:-1] + np.repeat(shift.astype(np.int32), sizes)
+    # a code and its offset in the first byte fit into four bytes
+    word = (code >> np.uint32(5)) << (32 - bits - (at & 7)).astype(np.uint32)
     byte = at >> 3
-    first = np.flatnonzero(np.diff(byte, prepend=-1))
+    first = np.flatnonzero(np.diff(byte, prepend=np.int32(-1)))
     byte, word = byte[first], np.add.reduceat(word, first)
     out = np.zeros(int(doc_bytes.sum()) + 4, np.uint8)
     for i in range(4):
-        out[byte + i] |= (word >> (24 - 8 * i) & 255).astype(np.uint8)
-    return out[:-4].tobytes(), at[(np.arange(len(ids)) - np.repeat(ends - sizes, sizes)) % CHECKPOINT == 0]
+        out[byte + i] |= (word >> np.uint32(24 - 8 * i)).astype(np.uint8)
+    runs = -(-sizes // CHECKPOINT)
+    place = np.arange(int(runs.sum())) - np.repeat(np.cumsum(runs) - runs, runs)
+    return out[:-4].tobytes(), at[np.repeat(ends - sizes, runs) + place * CHECKPOINT].astype(np.int64)
 
 
 def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,10 +146,12 @@ def decode_ids(payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray, table
 def count_ids(encoded: DataFrame, vocabulary: int) -> np.ndarray:
     """How often each id occurs; one row per id and task reaches the shuffle, one per id the driver."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                total += np.bincount(np.frombuffer(ids.as_py(), np.uint16), minlength=vocabulary)
+            for at in range(0, batch.num_rows, 1000):
+                ids = b"".join(batch.column(0).slice(at, 1000).to_pylist())
+                total += np.bincount(np.frombuffer(ids, np.uint16), minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["token", "n"])
 
@@ -152,22 +169,31 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str | None = None, e
     ids before coding, in ``ids``, from which lost tasks start again.
     """
     spark = docs.sparkSession
-    vocabulary = 1 << 16
+    ship_package(spark)
+    vocabulary, spec = 1 << 16, broadcast_tokenizer(spark, tokenizer)
 
-    def describe(ids: np.ndarray) -> list[tuple]:
-        if len(ids) and int(ids.max()) >= vocabulary:
-            raise ValueError("token files hold ids below 65,536")
-        return [(len(ids), ids.astype(np.uint16).tobytes())]
-
-    encode_documents(docs, describe, {"n": pa.int64(), "ids": pa.binary()}, end_id, tokenizer, id_col, text_col) \
-        .select(F.col(id_col).cast("long").alias("doc_id"), "n", "ids") \
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(spec.value)
+        for batch in batches:
+            at = 0
+            for ids, counts in encode_batch(encoder, batch.column(1)):
+                if len(ids) and int(ids.max()) >= vocabulary:
+                    raise ValueError("token files hold ids below 65,536")
+                ended = np.insert(ids.astype(np.uint16), np.cumsum(counts), end_id)
+                bounds = np.concatenate([[0], np.cumsum(counts + 1)])
+                held = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(bounds * 2), pa.py_buffer(ended)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(counts)), pa.array(counts + 1), held.cast(pa.binary())],
+                                                 names=["doc_id", "n", "ids"])
+                at += len(counts)
+
+    docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(encode, "doc_id long, n long, ids binary") \
         .write.option("compression", "zstd").parquet(f"{path}/ids")
     encoded = spark.read.parquet(f"{path}/ids")
     lengths = code_lengths(count_ids(encoded, vocabulary))
     used = np.flatnonzero(lengths)
     spark.createDataFrame(pd.DataFrame({"token": used, "bits": lengths[used]}), "token long, bits long") \
         .coalesce(1).write.parquet(f"{path}/codes")
-    shared = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
+    shared = spark.sparkContext.broadcast(encoding_table(lengths))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,8 +202,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str | None = None, e
             for at, end in zip(cuts, cuts[1:]):
                 part = batch.slice(at, end - at)
                 sizes = part.column(1).to_numpy()
-                ids = np.frombuffer(b"".join(part.column(2).to_pylist()), np.uint16).astype(np.int64)
-                payload, checkpoints = encode_ids(ids, sizes, *shared.value)
+                ids = np.frombuffer(b"".join(part.column(2).to_pylist()), np.uint16)
+                payload, checkpoints = encode_ids(ids, sizes, shared.value)
                 runs = -(-sizes // CHECKPOINT)
                 begins = checkpoints[np.cumsum(runs) - runs]  # whole bytes
                 payloads = [payload[a:b] for a, b in zip(begins // 8, np.append(begins[1:] // 8, len(payload)))]

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir, ship_package
+from .workers import keep
 
 COORDINATES = 32
 MISSED = 1e-5  # chance that a pair at the similarity threshold is below the match threshold
@@ -114,7 +115,7 @@ def describe(docs: DataFrame, words: int, with_sets: bool, id_col: str, text_col
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(words)
+        shingler = keep(f"shingles of {words}", lambda: Shingler(words))
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)

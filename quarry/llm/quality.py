@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .samples import bounded_sample
+from .workers import let_go
 
 TRAINING_TEXTS = 4000  # labelled texts that the model learns from, at most
 GOOD = 0.3  # texts with this score or more are good enough to keep
@@ -150,6 +151,7 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine, id_col: str =
     shared = spark.sparkContext.broadcast(machine)
 
     def run(frames):
+        let_go()
         for frame in frames:
             scores = score_texts(shared.value, frame["text"].tolist(), frame["length"].tolist())
             yield pd.DataFrame({"key": frame["key"], "score": scores})
@@ -168,6 +170,7 @@ def keep_good(docs: DataFrame, machine: FactorisationMachine, least: float = GOO
     shared, places = spark.sparkContext.broadcast(machine), [docs.columns.index(c) for c in (text_col, length_col)]
 
     def run(batches):
+        let_go()
         for batch in batches:
             texts, lengths = (batch.column(p).to_pylist() for p in places)
             yield batch.filter(pa.array(score_texts(shared.value, texts, lengths) >= least))

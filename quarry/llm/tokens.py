@@ -27,8 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from .workers import keep
 
 CACHED_WORDS = 700_000  # words kept per worker; when full, the cache starts afresh
+EVERYDAY = 7  # up to this many bytes, words are also kept as written, with capitals and stops
 WORD_FILE = "word_bpe_49k.json"
 LATIN_END = chr(0x250)  # below it, the character classes of ``regex`` agree with the library's
 
@@ -97,12 +99,16 @@ class WordEncoder(dict):
             self.clear()
         text = word.decode("utf-8")
         if text.isascii() or max(text) < LATIN_END:
-            # most words are letters with a stop or comma after them at most: only the letters are kept
+            # most words are letters with a stop or comma after them at most: of the longer ones only the letters are kept
             normal = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).lower()
             letters = normal.rstrip(".,")
             if letters.isalpha():
                 ids = self.pre_token_ids(letters.encode())
-                return ids if len(letters) == len(normal) else ids + self.pre_token_ids(normal[len(letters):].encode())
+                if len(letters) < len(normal):
+                    ids += self.pre_token_ids(normal[len(letters):].encode())
+                if len(word) <= EVERYDAY:
+                    self[word] = ids
+                return ids
         if "<|" in text:
             ids = b"".join(struct.pack("<I", self.special[part]) if part in self.special else
                            b"".join(map(self.pre_token_ids, self.pre_tokens(part)))
@@ -117,16 +123,9 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.encode("utf-8").split())) if text else b""
 
 
-_WORKER: dict[tuple, WordEncoder] = {}
-
-
 def worker_encoder(spec: str, kind: type[WordEncoder] = WordEncoder) -> WordEncoder:
-    """This worker's encoder; it and its cache live as long as the worker, one at a time."""
-    key = (kind, hash(spec))
-    if key not in _WORKER:
-        _WORKER.clear()
-        _WORKER[key] = kind(spec)
-    return _WORKER[key]
+    """This worker's encoder, with the words that it has met."""
+    return keep((kind.__name__, hash(spec)), lambda: kind(spec))
 
 
 SLICE = 8_000_000  # bytes of text encoded at once
