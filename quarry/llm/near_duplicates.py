@@ -35,7 +35,7 @@ COORDINATES = 32
 MISSED = 1e-5  # chance that a pair at the similarity threshold is below the match threshold
 BLOCK = 256  # documents compared with each other at once, about
 LISTS = 2  # lists of a document whose parts are compared at first
-KIN = 0.5  # similarity from which documents are kin
+KIN = 0.3  # similarity from which documents are kin; low, so that a family is found from a few lists
 _BASE = 0x5851F42D4C957F2D
 _SPAN = 1 << 20  # bytes of text hashed at once, unless one text is longer
 
@@ -158,22 +158,23 @@ def agreement(one: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(one, other, lambda x, y: (x == y).cast("int")), F.lit(0), lambda a, x: a + x)
 
 
-def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Sizes of the intersections of all sets on the left with all on the right."""
-    columns, place = np.unique(np.concatenate([*left, *right]), return_inverse=True)
-    sizes = np.array([len(s) for s in (*left, *right)])
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets with each other."""
+    sizes = np.array(list(map(len, sets)))
+    columns, place = np.unique(np.concatenate(sets), return_inverse=True)
     held = np.bincount(place, minlength=len(columns)) > 1  # others are in no intersection
-    number = np.cumsum(held) - 1
-    owner, place = owner[held[place]], number[place[held[place]]]
+    kept = held[place]
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[kept]
+    place = (np.cumsum(held) - 1).astype(np.int32)[place[kept]]
     order = np.argsort(place, kind="stable")
     owner, place = owner[order], place[order]
-    counts = np.zeros((len(left), len(right)), np.float32)
+    counts = np.diag(sizes).astype(np.float32)
     for at in range(0, int(held.sum()), 4096):
         some = slice(*np.searchsorted(place, [at, at + 4096]))
         member = np.zeros((len(sizes), 4096), np.float32)
         member[owner[some], place[some] - at] = 1
-        counts += member[: len(left)] @ member[len(left):].T
+        counts += member @ member.T
+    np.fill_diagonal(counts, sizes)
     return counts
 
 
@@ -198,7 +199,7 @@ def links_of_blocks(members: DataFrame, keys: list[str], top: int, bottom: int)
         found = []
         if len(ids) > 1:
             size = np.array(list(map(len, sets)), np.float64)
-            common = common_counts(sets, sets).astype(np.float64)
+            common = common_counts(sets).astype(np.float64)
             both = size[:, None] + size
             for linked, near in ((True, common * (bottom + top) >= both * top), (False, common * (1 + KIN) >= both * KIN)):
                 near &= (side[:, None] != side) | (side == 2)

@@ -56,5 +56,4 @@ def test_empty_table_and_clashing_columns(spark, make_docs):
 def test_counts_of_common_elements():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 60, rng.integers(0, 40))) for _ in range(20)]
-    counts = nd.common_counts(sets[:8], sets[8:])
-    assert counts.tolist() == [[len(np.intersect1d(a, b)) for b in sets[8:]] for a in sets[:8]]
+    assert nd.common_counts(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
