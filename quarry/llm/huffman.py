@@ -35,6 +35,8 @@ LONGEST = 18  # bits of a code, at most
 CHECKPOINT = 256  # ids between two checkpoints
 BLOCK = 1 << 19  # ids after which a block ends with its document
 TOGETHER = 1 << 20  # ids coded at once, about
+CACHED_WORDS = 1_000_000  # nothing else is held while texts are encoded, so there is room for more words
+SLICE = 16_000_000  # bytes of text encoded at once
 END_ID = 2  # id after each document
 BLOCK_SCHEMA = ("part int, block int, start long, doc_ids array<long>, doc_tokens array<long>, payload binary, "
                 "checkpoints array<long>")
@@ -173,10 +175,10 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str | None = None, e
     vocabulary, spec = 1 << 16, broadcast_tokenizer(spark, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(spec.value)
+        encoder = worker_encoder(spec.value, most=CACHED_WORDS)
         for batch in batches:
             at = 0
-            for ids, counts in encode_batch(encoder, batch.column(1)):
+            for ids, counts in encode_batch(encoder, batch.column(1), SLICE):
                 if len(ids) and int(ids.max()) >= vocabulary:
                     raise ValueError("token files hold ids below 65,536")
                 ended = np.insert(ids.astype(np.uint16), np.cumsum(counts), end_id)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 from .chain import ChainModel, fit, text_words, worker_tagger
 from .samples import bounded_sample
+from .workers import in_parts
 
 UNKNOWN = "und"  # language of texts without letters
 TRAINING_TEXTS = 1500  # texts that the model learns from, at most
@@ -88,7 +89,7 @@ def keep_main_language(docs: DataFrame, model: ChainModel, least: float = MAIN,
     shared, key, place = spark.sparkContext.broadcast(model), uuid.uuid4().hex, docs.columns.index(text_col)
 
     def run(batches):
-        for batch in batches:
+        for batch in in_parts(batches):
             shares, known = language_shares(batch.column(place).to_pylist(), shared.value, key)
             yield batch.filter(pa.array(known & (shares.max(1) >= least)))
 

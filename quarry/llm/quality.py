@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .samples import bounded_sample
-from .workers import let_go
+from .workers import in_parts, let_go
 
 TRAINING_TEXTS = 4000  # labelled texts that the model learns from, at most
 GOOD = 0.3  # texts with this score or more are good enough to keep
@@ -171,7 +171,7 @@ def keep_good(docs: DataFrame, machine: FactorisationMachine, least: float = GOO
 
     def run(batches):
         let_go()
-        for batch in batches:
+        for batch in in_parts(batches):
             texts, lengths = (batch.column(p).to_pylist() for p in places)
             yield batch.filter(pa.array(score_texts(shared.value, texts, lengths) >= least))
 

@@ -123,33 +123,35 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, text.encode("utf-8").split())) if text else b""
 
 
-def worker_encoder(spec: str, kind: type[WordEncoder] = WordEncoder) -> WordEncoder:
-    """This worker's encoder, with the words that it has met."""
-    return keep((kind.__name__, hash(spec)), lambda: kind(spec))
+def worker_encoder(spec: str, kind: type[WordEncoder] = WordEncoder, most: int = CACHED_WORDS) -> WordEncoder:
+    """This worker's encoder, with the words that it has met, ``most`` at most."""
+    encoder = keep((kind.__name__, hash(spec)), lambda: kind(spec))
+    encoder.most = most
+    return encoder
 
 
 SLICE = 8_000_000  # bytes of text encoded at once
 
 
-def encode_batch(encoder: WordEncoder, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def encode_batch(encoder: WordEncoder, texts: pa.Array, size: int = SLICE) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids of many texts at once: for consecutive slices, all ids and the number of ids of each text.
 
-    Arrow splits the texts and finds the distinct words, so that each is looked up once per slice.
+    Arrow splits the texts and finds the distinct words, so that each is looked up once per slice of about ``size`` bytes.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     reach = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) if len(texts) else np.zeros(0)
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(reach, (reach[at - 1] if at else 0) + SLICE, side="right")))
+        end = max(at + 1, int(np.searchsorted(reach, (reach[at - 1] if at else 0) + size, side="right")))
         split = pc.ascii_split_whitespace(texts.slice(at, end - at))
         coded = split.flatten().dictionary_encode()
         pieces = [encoder[w] if w else b"" for w in coded.dictionary.cast(pa.large_binary()).to_pylist()]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         known = np.frombuffer(b"".join(pieces), np.uint32)
         words = coded.indices.to_numpy()
-        size = sizes[words]
-        ends = np.cumsum(size)
-        index = np.repeat(((np.cumsum(sizes) - sizes)[words] - (ends - size)).astype(np.int32), size)
+        counts = sizes[words]
+        ends = np.cumsum(counts)
+        index = np.repeat(((np.cumsum(sizes) - sizes)[words] - (ends - counts)).astype(np.int32), counts)
         index += np.arange(len(index), dtype=np.int32)
         ids = known[index]
         reached = np.concatenate([[0], ends])[np.cumsum(pc.list_value_length(split).to_numpy())]

@@ -6,9 +6,11 @@ steps of a job, so whatever the last step kept is dropped as soon as another ste
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Any
 
+import pyarrow as pa
+
 _KEPT: dict[Hashable, Any] = {}
 
 
@@ -23,3 +25,10 @@ def keep(key: Hashable, make: Callable[[], Any]) -> Any:
 def let_go() -> None:
     """Drop what the worker keeps."""
     _KEPT.clear()
+
+
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that fewer texts are held as Python strings at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
