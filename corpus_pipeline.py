@@ -33,7 +33,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces and pack these into sequences of 2,048 tokens."""
+    """Cut the documents into pieces and pack these, with their token ids, into sequences of 2,048 tokens."""
     return packing.pack(packing.cut_documents(docs))
 
 

@@ -13,8 +13,6 @@ share a length. The driver holds counts per size, never rows.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -31,12 +29,12 @@ END_ID = 0  # id after each document
 
 def cut_documents(docs: DataFrame, size: int = SEQUENCE, tokenizer: str | None = None, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Encode the texts, add the end id and cut them: ``id_col``, ``piece``, ``start``, ``length``, ``ids_crc32``."""
+    """Encode the texts, add the end id and cut them: ``id_col``, ``piece``, ``start``, ``length`` and the ``ids`` themselves."""
     def describe(ids: np.ndarray) -> list[tuple]:
-        return [(i, at, min(size, len(ids) - at), zlib.crc32(ids[at:at + size].tobytes()))
+        return [(i, at, min(size, len(ids) - at), ids[at:at + size].view(np.int32))
                 for i, at in enumerate(range(0, len(ids), size))]
 
-    fields = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    fields = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.list_(pa.int32())}
     return encode_documents(docs, describe, fields, END_ID, tokenizer, id_col, text_col)
 
 

@@ -185,6 +185,6 @@ def encode_documents(docs: DataFrame, describe: Callable[[np.ndarray], list[tupl
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners)), *columns], names=["key", *fields])
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
-    names = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary"}
+    names = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary", pa.list_(pa.int32()): "array<int>"}
     schema = ", ".join([f"key {rows.schema['key'].dataType.simpleString()}", *(f"{n} {names[t]}" for n, t in fields.items())])
     return rows.mapInArrow(run, schema).withColumnRenamed("key", id_col)

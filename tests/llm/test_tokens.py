@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quarry.llm import bpe, huffman, packing
+from quarry.llm import bpe, huffman, jobs, packing
 from quarry.llm.tokens import WordEncoder, tokenizer_file
 
 from made_texts import prose
@@ -90,11 +90,18 @@ def test_packing_places_every_piece_once(make_docs, odd_texts, library):
         for piece, start in enumerate(range(0, len(ids), 2048)):
             row = pieces.pop((doc_id, piece))
             part = ids[start:start + 2048]
-            assert (row.start, row.length, row.ids_crc32) == (start, len(part), zlib.crc32(part.tobytes()))
+            assert (row.start, row.length, row.ids) == (start, len(part), part.tolist())
     assert not pieces
     check_sequences(rows, 2048, slack=2)
 
 
+def test_packed_documents_have_the_checksums_of_their_ids(spark, small, library):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    for row in jobs.packed_documents(spark, small).collect():
+        part = ids_of(library, texts[row.doc_id], [0])[row.start:row.start + 2048]
+        assert (row.length, row.ids_crc32) == (len(part), zlib.crc32(part.tobytes()))
+
+
 def check_sequences(rows, size, slack):
     sequences = {}
     for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
