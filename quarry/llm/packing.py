@@ -1,21 +1,22 @@
-"""Best-fit packing of documents into token sequences, in rounds over the whole table.
+"""Best-fit decreasing packing of documents into token sequences.
 
-Documents are cut into pieces no longer than a sequence. As many of the longest pieces open a
-sequence as the tokens need at least, which leaves a gap in each. Then, round by round, pieces and gaps are sorted by size and
-matched: going from the largest down, each piece takes the smallest free gap that holds it. Sizes are whole
-numbers up to the sequence length, so the sweep runs over the counts per size, and a row's rank
-among those of its size decides which gap it gets or that it must wait. Each gap takes pieces of one length a
-round, shrinks, and is offered again. What finds no gap in the end is packed with pieces of like size.
+Documents are cut into pieces no longer than a sequence. From the longest piece to the shortest, each goes into the
+sequence with the smallest gap that holds it, or opens a new one if there is none. Pieces of one length are
+interchangeable, and so are sequences with equal gaps. So the plan is made from the number of pieces of each length
+alone, in runs: pieces with consecutive ranks among those of their length fill sequences with consecutive numbers.
+A piece then finds its sequence, and its place in it, by its length and rank.
 
-A round is one count and one join on unique match numbers, so no task depends on how many documents
-share a length. The driver holds counts per size, never rows.
+The driver holds counts per length and the runs, never rows.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import scratch_dir
@@ -23,7 +24,6 @@ from .tokens import encode_documents
 
 SEQUENCE = 2048  # tokens of a sequence
 SPREAD = 16  # parts in which the rows of one size are ranked
-WORTHWHILE = 0.02  # rounds go on while they place at least this share of the waiting pieces
 END_ID = 0  # id after each document
 
 
@@ -38,27 +38,41 @@ def cut_documents(docs: DataFrame, size: int = SEQUENCE, tokenizer: str | None =
     return encode_documents(docs, describe, fields, END_ID, tokenizer, id_col, text_col)
 
 
-def sweep(gaps: np.ndarray, pieces: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
-    """Match counts of gaps and pieces per size, the largest pieces first, each with the smallest gap that holds it.
+def best_fit(counts: np.ndarray, size: int) -> np.ndarray:
+    """Plan sequences of ``size`` for ``counts[n]`` pieces of each length ``n``, by best-fit decreasing.
 
-    A gap takes as many pieces of one length as fit. Returns runs of matches: gap size, first gap rank, number
-    of gaps, piece length, first piece rank, pieces in each gap.
+    Returns runs as rows, in order of length and rank: piece length, first piece rank, first sequence, pieces in each
+    sequence, offset of the first of them.
     """
-    free: list[list[int]] = []  # size, first free rank, free count; the smallest gap on top
-    runs = []
-    for size in range(len(gaps) - 1, 0, -1):
-        if gaps[size]:
-            free.append([size, 0, int(gaps[size])])
-        placed, wanted = 0, int(pieces[size])
-        while free and placed < wanted:
-            gap = free[-1]
-            each = min(gap[0] // size, wanted - placed)
-            count = min(gap[2], (wanted - placed) // each)
-            runs.append((gap[0], gap[1], count, size, placed, each))
-            gap[1], gap[2], placed = gap[1] + count, gap[2] - count, placed + count * each
-            if not gap[2]:
-                free.pop()
-    return runs
+    free: dict[int, list[tuple[int, int]]] = {}  # gap -> first number and count of sequences that have it
+    gaps: list[int] = []  # the keys of ``free``, ascending
+    runs, opened = [], 0
+
+    def offer(gap: int, first: int, count: int) -> None:
+        if gap and count:
+            if gap not in free:
+                insort(gaps, gap)
+            free.setdefault(gap, []).append((first, count))
+
+    for length in range(size, 0, -1):
+        placed, wanted = 0, int(counts[length])
+        while placed < wanted:
+            at = bisect_left(gaps, length)
+            if at == len(gaps):
+                count = -(-(wanted - placed) // (size // length))
+                offer(size, opened, count)
+                opened += count
+            gap = gaps[at]
+            first, count = free[gap].pop()
+            if not free[gap]:
+                del free[gap], gaps[at]
+            each = min(gap // length, wanted - placed)
+            filled = min(count, (wanted - placed) // each)
+            runs.append((length, placed, first, each, size - gap))
+            placed += filled * each
+            offer(gap - each * length, first, filled)
+            offer(gap, first + filled, count - filled)
+    return np.array(sorted(runs), np.int64).reshape(-1, 5)
 
 
 def ranked(rows: DataFrame, size: str, key: str, top: int) -> tuple[DataFrame, np.ndarray]:
@@ -79,57 +93,6 @@ def ranked(rows: DataFrame, size: str, key: str, top: int) -> tuple[DataFrame, n
     return numbered.withColumn("rank", F.col("rank") + F.col("shift")).drop("part", "shift"), counts.sum(1)
 
 
-def in_run(rows: DataFrame, size: str, runs: list[tuple[int, int, int, int, int, int]]) -> DataFrame:
-    """Find the run of each row by its rank, and its place in the run.
-
-    ``runs`` holds size, first rank, number of rows, first match, rows that share a match, and what a gap has left. Adds
-    ``match`` (null outside all runs), ``slot`` (place among the rows of the match) and ``left``.
-    """
-    by_size: dict[int, list] = {}
-    for run_size, *run in runs:
-        by_size.setdefault(run_size, []).append(tuple(run))
-    table = rows.sparkSession.createDataFrame(
-        list(by_size.items()) or [(0, [])],
-        f"{size} long, runs array<struct<first:long,count:long,match:long,each:long,left:long>>")
-    mine = F.filter("runs", lambda r: (F.col("rank") >= r["first"]) & (F.col("rank") < r["first"] + r["count"]))
-    found = rows.join(F.broadcast(table), size, "left").withColumn("run", F.get(mine, F.lit(0)))
-    place = F.col("rank") - F.col("run.first")
-    return (found.withColumn("match", F.col("run.match") + F.floor(place / F.col("run.each")).cast("long"))
-            .withColumn("slot", place % F.col("run.each")).withColumn("left", F.col("run.left")).drop("runs", "run", "rank"))
-
-
-def close_rest(counts: np.ndarray, size: int) -> list[tuple[int, int, int, int, int]]:
-    """Sequences for pieces without a gap: length, first rank, count, place in its group, group.
-
-    A group holds the lengths of which equally many fit into a sequence.
-    """
-    places: dict[int, int] = {}
-    out = []
-    for length in range(size, 0, -1):
-        if counts[length]:
-            fit = size // length
-            out.append((length, 0, int(counts[length]), places.get(fit, 0), fit))
-            places[fit] = places.get(fit, 0) + int(counts[length])
-    return out
-
-
-def merge_last(rest: list[tuple[int, int, int, int, int]], size: int) -> dict[int, int]:
-    """The last sequence of each group may have room for another's: group -> group whose last sequence takes it in."""
-    last: dict[int, int] = {}
-    for length, _, count, place, fit in rest:
-        total = place + count
-        end_of_group = max(p + c for _, _, c, p, f in rest if f == fit)
-        if end_of_group % fit:
-            last[fit] = last.get(fit, 0) + length * max(0, total - max(place, end_of_group - end_of_group % fit))
-    room: dict[int, int] = {}
-    into = {}
-    for fit, filled in sorted(last.items(), key=lambda x: -x[1]):
-        holds = [g for g, r in room.items() if r >= filled]
-        into[fit] = home = min(holds, key=lambda g: room[g]) if holds else fit
-        room[home] = room.get(home, size) - filled
-    return into
-
-
 def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     """Assign pieces to sequences of at most ``size`` tokens: adds ``sequence_id`` and ``offset``.
 
@@ -137,63 +100,21 @@ def pack(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     interchangeable. Every piece is placed; an empty table gives an empty result.
     """
     spark = pieces.sparkSession
-    folder = scratch_dir(spark, "packing")
-
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    table = stored(pieces.withColumn("piece_no", F.monotonically_increasing_id()), "pieces")
+    path = f"{scratch_dir(spark, 'packing')}/pieces"
+    pieces.withColumn("piece_no", F.monotonically_increasing_id()).write.parquet(path)
+    table = spark.read.parquet(path)
     numbered, counts = ranked(table.select("piece_no", F.col("length").cast("long")), "length", "piece_no", size)
-    sizes = np.arange(size + 1)
-    needed = max(-(-int((counts * sizes).sum()) // size), int(counts[size // 2 + 1:].sum()))
-    above = np.cumsum(counts[::-1])[::-1] - counts  # longer pieces
-    opens = F.element_at(F.lit([int(max(0, needed - a)) for a in above]), F.col("length").cast("int") + 1)
-    opened = F.col("rank") < opens
-    state = stored(numbered.select(
-        F.when(opened, F.col("piece_no")).alias("sequence_id"), F.when(opened, size - F.col("length")).alias("gap"),
-        "piece_no", "length"), "round-0")
-    placed = [state.filter("sequence_id IS NOT NULL").select("piece_no", "sequence_id")]
-    step = 0
-    while True:
-        step += 1
-        waiting = state.filter("sequence_id IS NULL").select("piece_no", "length")
-        waiting, wanted = ranked(waiting, "length", "piece_no", size)
-        if not wanted.sum():
-            break
-        gaps = state.filter(F.col("gap") >= int(np.flatnonzero(wanted)[0])).select("sequence_id", "gap")
-        gaps, free = ranked(gaps, "gap", "sequence_id", size)
-        runs = sweep(free, wanted)
-        matches = np.cumsum([0, *(r[2] for r in runs)]).tolist()
-        if sum(r[2] * r[5] for r in runs) < max(1, WORTHWHILE * wanted.sum()):
-            rest = close_rest(wanted, size)
-            placed.append(closed(waiting, rest, merge_last(rest, size)))
-            break
-        open_gaps = in_run(gaps, "gap", [(r[0], r[1], r[2], m, 1, r[0] - r[3] * r[5]) for r, m in zip(runs, matches)])
-        fitted = in_run(waiting, "length", [(r[3], r[4], r[2] * r[5], m, r[5], 0) for r, m in zip(runs, matches)])
-        both = open_gaps.filter("match IS NOT NULL").drop("slot").join(fitted.drop("left"), "match")
-        # what is left of a gap stays with the first of the pieces that it took
-        both = both.select("sequence_id", F.when(F.col("slot") == 0, F.col("left")).alias("gap"), "piece_no", "length")
-        idle = open_gaps.filter("match IS NULL").select("sequence_id", "gap")
-        later = fitted.filter("match IS NULL").select("piece_no", "length")
-        state = stored(both.unionByName(idle, True).unionByName(later, True), f"round-{step}")
-        placed.append(state.filter("sequence_id IS NOT NULL AND piece_no IS NOT NULL").select("piece_no", "sequence_id"))
-    homes = placed[0]
-    for more in placed[1:]:
-        homes = homes.unionAll(more)
-    before = Window.partitionBy("sequence_id").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")
-    return table.join(homes, "piece_no").withColumn("offset", offset).drop("piece_no")
-
-
-def closed(waiting: DataFrame, rest: list[tuple[int, int, int, int, int]], into: dict[int, int]) -> DataFrame:
-    """Pieces without a gap in sequences of their own, numbered below zero."""
-    sizes = {fit: max(p + c for _, _, c, p, f in rest if f == fit) for *_, fit in rest}
-    table = waiting.sparkSession.createDataFrame(
-        [(length, place, fit, sizes[fit] // fit, into.get(fit, fit), sizes[into.get(fit, fit)] // into.get(fit, fit))
-         for length, _, _, place, fit in rest],
-        "length long, place long, fit long, full long, home long, home_full long")
-    number: Column = F.floor((F.col("place") + F.col("rank")) / F.col("fit")).cast("long")
-    last = number >= F.col("full")
-    group, number = F.when(last, F.col("home")).otherwise(F.col("fit")), F.when(last, F.col("home_full")).otherwise(number)
-    return waiting.join(F.broadcast(table), "length").select("piece_no", (-(number * 65536 + group)).alias("sequence_id"))
+    plan = spark.sparkContext.broadcast(best_fit(counts, size))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths, ranks, firsts, each, offsets = plan.value.T
+        most = 1 << 40  # above all ranks
+        for batch in batches:
+            length, rank = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            run = np.searchsorted(lengths * most + ranks, length * most + rank, side="right") - 1
+            sequence, slot = np.divmod(rank - ranks[run], each[run])
+            columns = [batch.column(0), pa.array(firsts[run] + sequence), pa.array(offsets[run] + slot * length)]
+            yield pa.RecordBatch.from_arrays(columns, names=["piece_no", "sequence_id", "offset"])
+
+    homes = numbered.select("piece_no", "length", "rank").mapInArrow(place, "piece_no long, sequence_id long, offset long")
+    return table.join(homes, "piece_no").drop("piece_no")

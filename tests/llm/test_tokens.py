@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import random
 import zlib
@@ -117,3 +118,23 @@ def test_packing_of_plain_lengths(spark, lengths):
     rows = packing.pack(pieces, 100).collect()
     assert sorted(r.id for r in rows) == list(range(len(lengths)))
     check_sequences(rows, 100, slack=3)
+
+
+def plain_best_fit(lengths, size):
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect.bisect_left(gaps, length)
+        gap = gaps.pop(at) if at < len(gaps) else size
+        bisect.insort(gaps, gap - length)
+    return len(gaps)
+
+
+def test_packing_needs_as_few_sequences_as_piece_by_piece(spark):
+    rng = random.Random(4)
+    frequent = [1500] * 300 + [700] * 400 + [640] * 200
+    for lengths in (frequent, [rng.choice([rng.randint(1, 2048), 90, 701, 1025]) for _ in range(3000)]):
+        rows = packing.pack(spark.createDataFrame([(n,) for n in lengths], "length long")).collect()
+        assert sorted(r.length for r in rows) == sorted(lengths)
+        assert len({r.sequence_id for r in rows}) == plain_best_fit(lengths, 2048)
+        check_sequences(rows, 2048, slack=len(rows))
+    assert plain_best_fit(frequent, 2048) == 500
