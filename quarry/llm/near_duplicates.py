@@ -1,7 +1,7 @@
 """Near-duplicate documents: a join of MinHash signatures on their coordinates, confirmed on whole shingle sets.
 
-1. Each document becomes the set of its word shingles. Documents with equal sets form one class, and only the class's
-   smallest id goes on.
+1. Each row gets a number of its own, so that null and repeated ids do no harm, and becomes the set of its word
+   shingles. Rows with equal sets form one class, and only the class's row with the smallest id goes on.
 2. A coordinate of a signature is a pair of minima over the set, under two hash functions. Two sets agree in it with a
    probability of their similarity squared, so linked documents agree in at least ``matches`` of them, all but certainly.
 3. Documents are posted under coordinate-value pairs. A pair that only one document has is skipped at
@@ -110,8 +110,8 @@ class Shingler:
         return lowest[::2] * np.uint32(0x9E3779B1) ^ lowest[1::2]
 
 
-def describe(docs: DataFrame, words: int, with_sets: bool, id_col: str, text_col: str) -> DataFrame:
-    """``doc``, ``n`` (size of its shingle set), and either ``same`` and ``signature`` or the ``shingles``."""
+def describe(docs: DataFrame, words: int, with_sets: bool) -> DataFrame:
+    """For ``doc``, ``id`` and ``text``: ``doc``, ``n`` (size of its shingle set), and either ``id``, ``same`` and ``signature`` or the ``shingles``."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,13 +124,13 @@ def describe(docs: DataFrame, words: int, with_sets: bool, id_col: str, text_col
                 if with_sets:
                     columns = [pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
                 else:
-                    columns = [pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                    columns = [part.column(2), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                                pa.array([shingler.signature(s).view(np.int32) for s in sets], pa.list_(pa.int32()))]
-                names = ["doc", "n", *(["shingles"] if with_sets else ["same", "signature"])]
+                names = ["doc", "n", *(["shingles"] if with_sets else ["id", "same", "signature"])]
                 yield pa.RecordBatch.from_arrays([part.column(0), sizes, *columns], names=names)
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc long, n long, " + ("shingles array<long>" if with_sets else "same binary, signature array<int>"))
+    rows = docs.select("doc", "text", *([] if with_sets else ["id"]))
+    return rows.mapInArrow(run, "doc long, n long, " + ("shingles array<long>" if with_sets else "id long, same binary, signature array<int>"))
 
 
 def components(edges: DataFrame, store) -> DataFrame:
@@ -211,16 +211,30 @@ def links_of_blocks(members: DataFrame, keys: list[str], top: int, bottom: int)
     return members.groupBy(*keys).applyInPandas(run, "a long, b long, linked boolean")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Store the rows of ``docs``, each as a struct ``row`` with a unique number ``doc``."""
+    path = f"{scratch_dir(docs.sparkSession, 'numbered-documents')}/rows"
+    docs.select(F.monotonically_increasing_id().alias("doc"), F.struct(*docs.columns).alias("row")) \
+        .write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``similarity`` or more, links of links included.
 
     Returns for each row ``id_col``, ``n_shingles`` (size of its set), ``component_id`` (the smallest id in its group)
-    and ``kept`` (whether that is its own). Words are what stands between ASCII white spaces, A-Z
-    in lower case. A null, empty or blank text has an empty set and is linked with nothing. Ids are whole numbers
-    without nulls; a row that is there twice comes back twice.
+    and ``kept`` (true for one row of each group, which has that id). Words are what stands between ASCII white spaces, A-Z
+    in lower case. A null, empty or blank text has an empty set and is linked with nothing. Ids are whole numbers; they
+    may be null, which counts as larger than all others, or repeated.
     """
-    spark = docs.sparkSession
+    found = group_rows(numbered(docs.select(id_col, text_col)), words, similarity, id_col, text_col)
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
+
+
+def group_rows(stored: DataFrame, words: int, similarity: float, id_col: str, text_col: str) -> DataFrame:
+    """The groups of ``near_duplicates`` for ``numbered`` rows: ``doc``, ``id``, ``n_shingles``, ``component_id`` and ``kept``."""
+    spark = stored.sparkSession
     folder, written = scratch_dir(spark, "near-duplicates"), []
 
     def store(frame: DataFrame) -> DataFrame:
@@ -231,8 +245,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
     level = Fraction(similarity).limit_denominator(1000)
     top, bottom = level.numerator, level.denominator
     matches = match_threshold(similarity ** 2)
-    rows = store(describe(docs, words, False, id_col, text_col))
-    classes = store(rows.filter("n > 0").groupBy("same").agg(F.min(F.struct("doc", "n", "signature")).alias("first"))
+    docs = stored.select("doc", F.col("row")[id_col].cast("long").alias("id"), F.col("row")[text_col].alias("text"))
+    rows = store(describe(docs, words, False))
+    no_id = F.col("id").isNull().alias("no_id")
+    classes = store(rows.filter("n > 0").groupBy("same").agg(F.min(F.struct(no_id, "id", "doc", "n", "signature")).alias("first"))
                     .select("same", "first.*"))
     key = ["place", "value"]
     posts = classes.select("doc", F.posexplode("signature").alias(*key))
@@ -240,9 +256,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
     listed = (posts.join(shared, key).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("holders", *key))).alias("posts"))
               .filter(F.size("posts") >= matches))
     prefix = store(listed.select("doc", F.slice("posts", F.lit(1), F.size("posts") - (matches - 1)).alias("posts")))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    texts = texts.join(prefix.select("doc"), "doc", "left_semi")
-    sets = store(describe(texts, words, True, "doc", "text").dropDuplicates(["doc"]))
+    sets = store(describe(docs.join(prefix.select("doc"), "doc", "left_semi"), words, True))
 
     # the sets in a few lists of each document, long lists in parts
     chosen = prefix.select("doc", F.explode(F.slice(F.sort_array("posts", False), 1, LISTS)).alias("post")).select("doc", "post.*")
@@ -279,15 +293,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, id
     links = edges.filter("linked").select("a", "b").unionAll(inside.select("a", "b")).unionAll(across.select("a", "b"))
     labels = components(links, store)
 
-    home = classes.select("same", F.col("doc").alias("first")).join(labels.withColumnRenamed("doc", "first"), "first", "left")
-    home = home.select("same", F.coalesce("component", "first").alias("component"))
+    # the row with the smallest id stands for its group
+    home = classes.join(labels, "doc", "left").select(
+        "same", F.coalesce("component", "doc").alias("component"), F.struct("no_id", "id", "doc").alias("first"))
+    home = home.join(home.groupBy("component").agg(F.min("first").alias("top")), "component").select("same", "top")
     found = rows.join(home, (rows["same"] == home["same"]) & (rows["n"] > 0), "left")
-    component = F.coalesce("component", "doc")
-    return found.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
-                        (component == F.col("doc")).alias("kept"))
+    return found.select("doc", "id", F.col("n").alias("n_shingles"), F.coalesce("top.id", "id").alias("component_id"),
+                        F.coalesce(F.col("top.doc") == F.col("doc"), F.lit(True)).alias("kept"))
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows without near-duplicates, and of each group of near-duplicates the row with the smallest id."""
-    found = near_duplicates(docs, words, similarity, id_col, text_col)
-    return docs.join(found.filter(~F.col("kept")).select(id_col), id_col, "left_anti").select(*docs.columns)
+    """The rows without near-duplicates, and of each group of near-duplicates one row with the smallest id."""
+    stored = numbered(docs)
+    dropped = group_rows(stored, words, similarity, id_col, text_col).filter(~F.col("kept"))
+    return stored.join(dropped.select("doc"), "doc", "left_anti").select("row.*")

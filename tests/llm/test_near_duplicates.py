@@ -53,6 +53,18 @@ def test_empty_table_and_clashing_columns(spark, make_docs):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [0]
 
 
+def test_null_and_repeated_ids(spark):
+    one, near, other = prose(1, 100), prose(1, 100) + " end", prose(2, 100)
+    rows = [(None, one), (None, one), (7, one), (7, one), (5, near), (None, near), (None, other), (None, other), (5, prose(3, 100)), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    key = lambda r: (str(r[0]), str(r[1]))
+    kept = [tuple(r) for r in nd.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=key) == sorted([(5, near), (None, other), (5, prose(3, 100)), (None, None), (None, "")], key=key)
+    found = nd.near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 5
+    assert sum(r.component_id == 5 for r in found) == 7 and sum(r.component_id is None for r in found) == 4
+
+
 def test_counts_of_common_elements():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 60, rng.integers(0, 40))) for _ in range(20)]
