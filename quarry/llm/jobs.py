@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, cover_tree, huffman, language, near_duplicates, neighbours, packing, quality, secrets, toxicity
+from . import (bpe, centroids, cover_tree, divergence, huffman, language, mixing, near_duplicates, neighbours, packing, quality, secrets,
+               toxicity)
 from ..session import scratch_dir
 from .samples import fold
 
@@ -109,3 +110,20 @@ def highest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products, in whole numbers, of every hundredth id."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return cover_tree.highest_products(vectors, F.col("vec_id") % 100 == 0, 10)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 1, 2, 3 and so on over again."""
+    return mixing.mix(read_documents(spark, folder))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For every source of each language, how far it is from the others and which terms it uses more than the language does."""
+    return divergence.audit(read_documents(spark, folder))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with a checksum of its centroid."""
+    found = centroids.cluster(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
