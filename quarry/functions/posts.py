@@ -31,13 +31,13 @@ FIRST_MILLIS, LAST_MILLIS = -62135596800000, 253402300799999  # years 1 to 9999
 def payload_variant(payload: Column) -> Column:
     """The payload parsed as JSON into a variant; null when it is not valid JSON.
 
-    The parser stops after the first value and ignores what follows. Within brackets as well as within
-    braces, text after the value is an error.
+    The parser stops after the first value and ignores what follows. So the payload is parsed as the first element of a list
+    that ends with the payload's own hash: only a payload that is exactly one value leaves that hash in second place.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), payload, F.lit("}")))
-    alone = F.variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(keyed.isNotNull() & alone, F.variant_get(listed, "$[0]", "variant"))
+    end = F.xxhash64(payload)
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), end.cast("string"), F.lit("]")))
+    alone = F.transform(F.array(listed), lambda v: F.when(F.try_variant_get(v, "$[1]", "bigint") == end, F.variant_get(v, "$[0]", "variant")))
+    return F.get(alone, F.lit(0))  # as a list of one, so that the parsed value is used twice but made once
 
 
 def _type_of(v: Column, path: str) -> Column:

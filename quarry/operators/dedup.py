@@ -68,27 +68,32 @@ def lsh_buckets(bands: DataFrame) -> DataFrame:
 def candidate_pairs(bands: DataFrame, chunk: int = 256) -> DataFrame:
     """Every pair ``id1 < id2`` sharing a band key in at least one band, with ``n_bands``.
 
+    A pair that shares several bands meets in each, but stays only in the first of them: every document carries the
+    buckets of all its bands, so a pair's bands are counted on the spot and no pair is shuffled. A bucket goes by its smallest member.
+
     No bucket is skipped. Members of a bucket larger than ``chunk`` are spread over
     ``k = ceil(size / chunk)`` chunks by a hash of the id, and the join key becomes
-    ``(band_no, band_key, chunk_a, chunk_b)`` with ``chunk_a <= chunk_b``, so a hot bucket is
+    ``(band_no, bucket, chunk_a, chunk_b)`` with ``chunk_a <= chunk_b``, so a hot bucket is
     joined by ``k(k+1)/2`` tasks of bounded size.
     """
-    key = ["band_no", "band_key"]
-    sizes = bands.groupBy(*key).agg(F.count(F.lit(1)).alias("_size")).filter(F.col("_size") > 1)
-    members = (bands.join(sizes, key)
-               .withColumn("_k", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk))).cast("int"))
+    sizes = (bands.groupBy("band_no", "band_key").agg(F.count(F.lit(1)).alias("_size"), F.min("doc_id").alias("_bucket"))
+             .filter(F.col("_size") > 1))
+    member = F.struct("band_no", "_bucket", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(chunk))).cast("int").alias("_k"))
+    docs = bands.join(sizes, ["band_no", "band_key"]).groupBy("doc_id").agg(F.sort_array(F.collect_list(member)).alias("_in"))
+    members = (docs.select("doc_id", F.transform("_in", lambda m: F.struct(m["band_no"], m["_bucket"])).alias("_all"), F.inline("_in"))
                .withColumn("_c", F.pmod(F.xxhash64("doc_id"), F.col("_k")).cast("int")))
+    key = ["band_no", "_bucket"]
     left = members.select(*key, F.col("_c").alias("_ca"),
                           F.explode(F.sequence(F.col("_c"), F.col("_k") - 1)).alias("_cb"),
-                          F.col("doc_id").alias("_a"))
+                          F.col("doc_id").alias("_a"), F.col("_all").alias("_in_a"))
     right = members.select(*key, F.explode(F.sequence(F.lit(0), F.col("_c"))).alias("_ca"),
-                           F.col("_c").alias("_cb"), F.col("doc_id").alias("_b"))
+                           F.col("_c").alias("_cb"), F.col("doc_id").alias("_b"), F.col("_all").alias("_in_b"))
     joined = left.join(right, [*key, "_ca", "_cb"])
     same_chunk = F.col("_ca") == F.col("_cb")
     keep = F.when(same_chunk, F.col("_a") < F.col("_b")).otherwise(F.col("_a") != F.col("_b"))
-    return (joined.filter(keep)
-            .select(F.least("_a", "_b").alias("id1"), F.greatest("_a", "_b").alias("id2"), "band_no")
-            .groupBy("id1", "id2").agg(F.count(F.lit(1)).cast("int").alias("n_bands")))
+    shared = joined.filter(keep).withColumn("_shared", F.array_intersect("_in_a", "_in_b"))
+    return (shared.filter(F.col("_shared")[0]["band_no"] == F.col("band_no"))
+            .select(F.least("_a", "_b").alias("id1"), F.greatest("_a", "_b").alias("id2"), F.size("_shared").alias("n_bands")))
 
 
 def _pair_signatures(pairs: DataFrame, signatures: DataFrame) -> DataFrame:

@@ -21,12 +21,15 @@ MESSAGE_ORDER = ("received_at", "topic_partition", "msg_offset")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Topic records with ``post_id`` (null for records that are not posts) and decoded fields."""
+    """Topic records with ``post_id`` (null for records that are not posts) and decoded fields.
+
+    The fields come as one generated row each, past which filters are not pushed: they would parse the payload again.
+    """
     messages.sparkSession.conf.set(*posts.REPEATED_KEYS)
-    v = posts.payload_variant(F.col("payload"))
-    return messages.select(
-        "*", posts.post_id(v).alias("post_id"), posts.created_at_ntz(v).alias("created_at"),
-        posts.lang(v).alias("lang"), posts.hashtag_texts(v).alias("_tags"))
+    v = F.col("_v")
+    fields = F.struct(posts.post_id(v).alias("post_id"), posts.created_at_ntz(v).alias("created_at"),
+                      posts.lang(v).alias("lang"), posts.hashtag_texts(v).alias("_tags"))
+    return messages.withColumn("_v", posts.payload_variant(F.col("payload"))).select(*messages.columns, F.inline(F.array(fields)))
 
 
 def hashtags_from_json(messages: DataFrame, keep: Sequence[str] = ("topic_partition", "msg_offset")) -> DataFrame:

@@ -65,7 +65,7 @@ def frequency_vector_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prefix_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running sums of counts and squared counts along the archive's vector."""
-    return hg.prefix_moments(archive_vector(spark, base_dir))
+    return hg.prefix_moments(archive_vector(spark, base_dir)).withColumn("q", F.col("q").cast("long"))
 
 
 def range_sse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def archive_track_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Archived posts in a tracked language carrying a tracked tag (ignoring case)."""
     posts = tg.archive_tag_texts(read_archive(spark, base_dir), keep=("lang",)).select(
         "post_id", "lang", F.filter("_tags", lambda t: t.isNotNull()).alias("tags"))
-    return topic.track_filter(posts, read_track_rules(spark, base_dir))
+    return topic.track_filter(posts, read_track_rules(spark, base_dir), key=("post_id",))
 
 
 def tag_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:

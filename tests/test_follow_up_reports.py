@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
 from quarry.operators import activity, dedup, evaluation, tags
 from quarry.plans import dedup as dedup_jobs
 from quarry.plans import streams
-from quarry.sources.tables import ACTIVITY_SCHEMA, PAIRS_SCHEMA
+from quarry.sources.tables import ACTIVITY_SCHEMA, PAIRS_SCHEMA, read_messages
 
 
 def at(day, hour=0):
@@ -69,9 +70,17 @@ def test_repeated_questions_form_groups(spark, tmp_path):
     assert sorted(map(tuple, sizes)) == [(3, 1, 3, 301), (602, 1, 602, 0)]
 
 
-def test_daily_top_tags_and_replay(spark, small):
-    top = streams.stream_daily_top_tags(spark, small).collect()
-    assert top and max(r["rank"] for r in top) <= 10
+def test_daily_top_tags(spark, small):
+    written = tags.hashtags_from_json(read_messages(spark, small), keep=("created_at",)).filter("created_at IS NOT NULL").collect()
+    counts = Counter((r.created_at.date(), r.tag) for r in written)
+    days: dict = {}
+    for (day, tag), n in counts.items():
+        days.setdefault(day, []).append((-n, tag))
+    expected = [(day, rank, tag, -n) for day, found in days.items() for rank, (n, tag) in enumerate(sorted(found)[:10], 1)]
+    assert sorted(map(tuple, streams.stream_daily_top_tags(spark, small).collect())) == sorted(expected)
+
+
+def test_topic_replay(spark, small):
     archive = spark.read.parquet(f"{small}/post_archive.parquet")
     replayed = {r.post_id: (r.created_at, r.lang, r.text) for r in streams.archive_topic_replay(spark, small).collect()}
     assert replayed == {r.post_id: (r.created_at, r.lang, r.text) for r in archive.collect()}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from quarry.operators.selection import first_rows
 from quarry.plans import activity, collections, database, ingest
 from quarry.sources import files, jdbc
 from quarry.sources.tables import ACTIVITY_SCHEMA, ARCHIVE_SCHEMA, PAIRS_SCHEMA
@@ -91,6 +92,23 @@ def test_collection_scan_cap_follows_pair_order(spark, odd, tmp_path):
     assert rows_of(capped) == rows_of(pairs.orderBy("pair_id").limit(100))
 
 
+@pytest.mark.parametrize("limit", [0, 1, 40, 399, 400, 401, 410, 412, 500])
+def test_first_rows_with_a_hot_value_and_nulls(spark, limit):
+    # a value with most of the rows, rarer ones around it, and nulls
+    rows = [(5, i) for i in range(360)] + [(i % 5, i) for i in range(20)] + [(100 + i, i) for i in range(30)] + [(None, i) for i in range(5)]
+    found = first_rows(spark.createDataFrame(rows, "k int, v int").repartition(5), "k", limit).collect()
+    assert sorted(r.k if r.k is not None else 999 for r in found) == sorted(k if k is not None else 999 for k, _ in rows)[:limit]
+    assert len({tuple(r) for r in found}) == len(found)
+
+
+def test_export_files_have_limited_rows(spark, tmp_path):
+    rows = [(i, None, "en" if i % 2 else "", 'line\n"two"', "") for i in range(95)]
+    table = spark.createDataFrame(rows, ARCHIVE_SCHEMA).coalesce(2)
+    files.write_csv_export(table, str(tmp_path / "export"), rows_per_file=10)
+    assert len([n for n in os.listdir(tmp_path / "export") if n.endswith(".txt")]) == 10
+    assert rows_of(files.read_csv_export(spark, str(tmp_path / "export"))) == rows_of(table)
+
+
 def test_database_scan_and_pushdown(spark, odd):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     opts = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", "preferTimestampNTZ": "true"}
@@ -121,7 +139,7 @@ def test_library_names_no_data_folder():
 def test_tracked_tags_are_trimmed(spark, value):
     from quarry.streaming.topic import tracked_rules
     rules = spark.createDataFrame([(1, "tag", value), (2, "lang", "en")], "rule_id int, kind string, rule_value string")
-    assert tuple(tracked_rules(rules).first()) == (["tag"], ["en"])
+    assert [r[0] for r in tracked_rules(rules, "tag").collect()] == ["tag"] and [r[0] for r in tracked_rules(rules, "lang").collect()] == ["en"]
 
 
 def test_reads_fully_quoted_export(spark, tmp_path):

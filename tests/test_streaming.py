@@ -11,9 +11,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import rows_of
+from helpers import formatted_plan, rows_of
 from quarry.operators import tags as tg
 from quarry.operators import vopt
+from quarry.operators.lookup import as_of
 from quarry.plans import tags as tag_plans
 from quarry.sources.tables import read_messages, read_track_rules
 from quarry.streaming import jobs, topic
@@ -67,10 +68,9 @@ def test_running_frequencies_independent_of_batches(spark, odd, topic_dir, tmp_p
     expected = rows_of(batch.select("tag", "freq", F.col("first_topic_partition"), F.col("first_msg_offset"),
                                     F.col("first_tag_pos")))
     for files in (1, 2):
-        out = tmp_path / f"out{files}"
-        jobs.run_tag_frequencies(topic.subscribe(spark, topic_dir, max_per_trigger=files), str(out),
-                                 str(tmp_path / f"ckpt{files}"))
-        assert rows_of(jobs.read_tag_frequencies(spark, str(out))) == expected
+        checkpoint = str(tmp_path / f"ckpt{files}")
+        jobs.run_tag_frequencies(topic.subscribe(spark, topic_dir, max_per_trigger=files), checkpoint)
+        assert rows_of(jobs.read_tag_frequencies(spark, checkpoint)) == expected
 
 
 def test_restart_resumes_counts(spark, odd, tmp_path):
@@ -80,15 +80,15 @@ def test_restart_resumes_counts(spark, odd, tmp_path):
     src.mkdir()
     for n in names[:2]:
         shutil.copy2(whole / n, src / n)
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    jobs.run_tag_frequencies(topic.subscribe(spark, str(src)), out, ckpt)
-    first = rows_of(jobs.read_tag_frequencies(spark, out))
+    ckpt = str(tmp_path / "ckpt")
+    jobs.run_tag_frequencies(topic.subscribe(spark, str(src)), ckpt)
+    first = rows_of(jobs.read_tag_frequencies(spark, ckpt))
     for n in names[2:]:
         shutil.copy2(whole / n, src / n)
-    jobs.run_tag_frequencies(topic.subscribe(spark, str(src)), out, ckpt)
-    resumed = rows_of(jobs.read_tag_frequencies(spark, out))
-    jobs.run_tag_frequencies(topic.subscribe(spark, str(whole)), str(tmp_path / "one"), str(tmp_path / "ckpt1"))
-    assert resumed == rows_of(jobs.read_tag_frequencies(spark, str(tmp_path / "one")))
+    jobs.run_tag_frequencies(topic.subscribe(spark, str(src)), ckpt)
+    resumed = rows_of(jobs.read_tag_frequencies(spark, ckpt))
+    jobs.run_tag_frequencies(topic.subscribe(spark, str(whole)), str(tmp_path / "ckpt1"))
+    assert resumed == rows_of(jobs.read_tag_frequencies(spark, str(tmp_path / "ckpt1")))
     assert first != resumed
 
 
@@ -117,8 +117,8 @@ def test_capture_equals_batch_filter(spark, odd, topic_dir, tmp_path):
     rules = read_track_rules(spark, odd)
     jobs.run_capture(topic.subscribe(spark, topic_dir, max_per_trigger=1), rules, str(tmp_path / "pub"), str(tmp_path / "ck"))
     jobs.run_track_filter(topic.subscribe(spark, topic_dir), rules, str(tmp_path / "kept"), str(tmp_path / "ck2"))
-    got = rows_of(spark.read.parquet(str(tmp_path / "pub")))
-    tracked, langs = topic.tracked_rules(rules).first()
+    got = rows_of(spark.read.parquet(str(tmp_path / "pub")).drop("batch"))
+    tracked, langs = ({r[0] for r in topic.tracked_rules(rules, kind).collect()} for kind in ("tag", "lang"))
     expected = []
     for r, t in _python_messages(spark, odd):
         if _is_post(r.payload):
@@ -130,10 +130,19 @@ def test_capture_equals_batch_filter(spark, odd, topic_dir, tmp_path):
     assert sorted(map(tuple, kept)) == sorted(e[:3] for e in expected)
 
 
-def _snapshot_run(spark, source, tmp_path, name, files, partitions=None):
+def test_time_per_post_does_not_depend_on_the_number_of_rules(spark, odd):
+    posts = topic.decode(read_messages(spark, odd))
+    rules = read_track_rules(spark, odd).select("kind", "rule_value")
+    more = spark.range(100_000).select(F.lit("tag").alias("kind"), F.concat(F.lit("never used "), "id").alias("rule_value"))
+    kept = topic.track_filter(posts, rules.unionByName(more))
+    assert rows_of(kept) == rows_of(topic.track_filter(posts, rules))
+    assert "arrays_overlap" not in formatted_plan(kept) and "LeftSemi" in formatted_plan(kept)
+
+
+def _snapshot_run(spark, source, tmp_path, name, files):
     out = tmp_path / name
     jobs.run_histogram_snapshots(topic.subscribe(spark, source, max_per_trigger=files), str(out / "out"),
-                                 str(out / "state"), str(out / "ckpt"), every=100, partitions=partitions)
+                                 str(out / "state"), str(out / "ckpt"), every=100)
     return str(out / "out")
 
 
@@ -258,7 +267,14 @@ def test_snapshots_across_two_partitions(spark, odd, tmp_path):
 
 
 def test_snapshots_survive_a_crash_during_the_first_commit(spark, odd, topic_dir, tmp_path):
-    state = tmp_path / "run" / "state" / "progress" / "epoch=1" / "_temporary"
-    state.mkdir(parents=True)  # what a writer leaves that died before its first file
+    left = tmp_path / "run" / "out" / "vectors" / "_temporary"
+    left.mkdir(parents=True)  # what a writer leaves that died before its first file
     out = _snapshot_run(spark, topic_dir, tmp_path, "run", 2)
     assert jobs.read_snapshot_table(spark, out, "epochs").count() == read_messages(spark, odd).count() // 100
+
+
+def test_as_of_carries_the_last_change_forward(spark):
+    changes = spark.createDataFrame([("a", 2, 10), ("a", 5, 20), ("b", 1, None)], "k string, t int, v int")
+    asked = spark.createDataFrame([("a", t) for t in (1, 2, 4, 5, 9, 9)] + [("b", 3), ("c", 3)], "k string, t int")
+    assert sorted(map(tuple, as_of(asked, changes, "k", "t", ["v"]).collect())) == [
+        ("a", 1, None), ("a", 2, 10), ("a", 4, 10), ("a", 5, 20), ("a", 9, 20), ("a", 9, 20), ("b", 3, None), ("c", 3, None)]
