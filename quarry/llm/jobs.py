@@ -5,9 +5,6 @@ Each takes a session and the folder, reads its whole table and returns the whole
 
 from __future__ import annotations
 
-import zlib
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +67,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids_crc32`` is the checksum of a piece's ids as little-endian unsigned 32-bit integers.
     """
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda piece: zlib.crc32(piece.tobytes()))
-
-    placed = packing.pack(packing.cut_documents(read_documents(spark, folder)))
-    return placed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packing.pack(packing.cut_documents(read_documents(spark, folder), keep_ids=False))
 
 
 def document_token_file(spark: SparkSession, folder: str) -> DataFrame:

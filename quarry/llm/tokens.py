@@ -25,6 +25,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import ship_package
 from .workers import keep
@@ -160,16 +161,17 @@ def encode_batch(encoder: WordEncoder, texts: pa.Array, size: int = SLICE) -> It
 
 
 def encode_documents(docs: DataFrame, describe: Callable[[np.ndarray], list[tuple]], fields: dict[str, pa.DataType],
-                     end_id: int, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     end_id: int, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+                     finish: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter, added: dict[str, T.DataType] | None = None) -> DataFrame:
     """The rows that ``describe`` makes of each text's ids with ``end_id`` after them, under the text's own id.
 
-    ``fields`` names and types the columns of those rows. A null text counts as empty.
+    ``fields`` names and types the columns of those rows. A null text counts as empty. ``finish`` may add the columns ``added`` to a task's batches.
     """
     spark = docs.sparkSession
     ship_package(spark)
     spec = broadcast_tokenizer(spark, tokenizer)
 
-    def run(batches):
+    def encoded(batches):
         encoder = worker_encoder(spec.value)
         for batch in batches:
             first = 0
@@ -186,5 +188,6 @@ def encode_documents(docs: DataFrame, describe: Callable[[np.ndarray], list[tupl
 
     rows = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     names = {pa.int32(): "int", pa.int64(): "long", pa.binary(): "binary", pa.list_(pa.int32()): "array<int>"}
-    schema = ", ".join([f"key {rows.schema['key'].dataType.simpleString()}", *(f"{n} {names[t]}" for n, t in fields.items())])
-    return rows.mapInArrow(run, schema).withColumnRenamed("key", id_col)
+    schema = ", ".join([f"key {rows.schema['key'].dataType.simpleString()}", *(f"{n} {names[t]}" for n, t in fields.items()),
+                        *(f"{n} {t.simpleString()}" for n, t in (added or {}).items())])
+    return rows.mapInArrow(lambda batches: finish(encoded(batches)), schema).withColumnRenamed("key", id_col)

@@ -120,6 +120,14 @@ def test_packing_of_plain_lengths(spark, lengths):
     check_sequences(rows, 100, slack=3)
 
 
+def test_packing_keeps_other_columns(spark):
+    names = "piece_no long, length int, sequence_id string, offset string, rank long"
+    rows = packing.pack(spark.createDataFrame([(i, 1 + i % 7, "x", "y", -i) for i in range(100)], names), 10)
+    assert sorted(rows.columns) == ["length", "offset", "piece_no", "rank", "sequence_id"]
+    assert sorted((r.piece_no, r.length, r.rank) for r in rows.collect()) == [(i, 1 + i % 7, -i) for i in range(100)]
+    check_sequences(rows.collect(), 10, slack=5)
+
+
 def plain_best_fit(lengths, size):
     gaps = []
     for length in sorted(lengths, reverse=True):
