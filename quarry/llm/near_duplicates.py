@@ -256,7 +256,8 @@ def group_rows(stored: DataFrame, words: int, similarity: float, id_col: str, te
     listed = (posts.join(shared, key).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("holders", *key))).alias("posts"))
               .filter(F.size("posts") >= matches))
     prefix = store(listed.select("doc", F.slice("posts", F.lit(1), F.size("posts") - (matches - 1)).alias("posts")))
-    sets = store(describe(docs.join(prefix.select("doc"), "doc", "left_semi"), words, True))
+    listed = store(prefix.select("doc"))  # numbers alone, small enough to be sent to the texts
+    sets = store(describe(docs.join(listed, "doc", "left_semi"), words, True))
 
     # the sets in a few lists of each document, long lists in parts
     chosen = prefix.select("doc", F.explode(F.slice(F.sort_array("posts", False), 1, LISTS)).alias("post")).select("doc", "post.*")
@@ -305,5 +306,6 @@ def group_rows(stored: DataFrame, words: int, similarity: float, id_col: str, te
 def keep_one_of_each(docs: DataFrame, words: int = 5, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows without near-duplicates, and of each group of near-duplicates one row with the smallest id."""
     stored = numbered(docs)
-    dropped = group_rows(stored, words, similarity, id_col, text_col).filter(~F.col("kept"))
-    return stored.join(dropped.select("doc"), "doc", "left_anti").select("row.*")
+    path = f"{scratch_dir(docs.sparkSession, 'dropped-documents')}/rows"
+    group_rows(stored, words, similarity, id_col, text_col).filter(~F.col("kept")).select("doc").write.parquet(path)
+    return stored.join(docs.sparkSession.read.parquet(path), "doc", "left_anti").select("row.*")
