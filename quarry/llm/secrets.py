@@ -25,7 +25,6 @@ PATTERNS = {
 }
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"  # what the Markov models judge
 WORD = r"[A-Za-z_-]{10,}"  # ordinary identifiers to learn from
-TRAINING_TEXTS = 20_000  # texts that the models learn from, at most
 SURE = 8.0  # log-likelihood ratio from which a string counts as random
 FIRST, SIGNS = 32, 96  # printable ASCII
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -59,21 +58,21 @@ def known_secrets(text: Column) -> dict[str, Column]:
             ACCESS: spans_of(text, PATTERNS[ACCESS], ACCESS), HEX: spans_of(text, PATTERNS[HEX], HEX)}
 
 
-def fit_random_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = TRAINING_TEXTS) -> list[float]:
+def fit_random_strings(docs: DataFrame, text_col: str = "text") -> list[float]:
     """Log-likelihood ratios, random against ordinary, of all pairs of printable characters.
 
-    Learned from the strings of known form and the long words of up to ``most`` texts; the driver
+    Learned from the strings of known form and the long words of all texts; the driver
     receives one row per character pair. Without either kind, unseen pairs weigh nothing.
     """
-    chosen = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(most)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.join(F.broadcast(chosen), id_col, "left_semi").select(text.alias("text"))
+    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     every = lambda pattern, group: F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
     secret = F.concat(F.filter(every(PATTERNS[ASSIGN], 2), lambda v: F.length(v) >= 16), every(PATTERNS[ACCESS], 0), every(PATTERNS[HEX], 0))
-    samples = texts.select(F.explode(secret).alias("s"), F.lit(1).alias("random")).unionAll(
-        texts.select(F.explode(every(WORD, 0)).alias("s"), F.lit(0).alias("random")))
-    pairs = samples.select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("s") - 1), lambda i: F.substring("s", i, 2))).alias("pair"))
-    counts = {(r["random"], r["pair"]): r["n"] for r in pairs.groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # both kinds from one pass over the texts; equal strings are counted before they are taken apart
+    samples = texts.select(F.posexplode(F.array(every(WORD, 0), secret)).alias("random", "strings")).select("random", F.explode("strings").alias("s"))
+    distinct = samples.groupBy("random", "s").agg(F.count(F.lit(1)).alias("n")).withColumn("signs", F.split("s", ""))
+    neighbours = F.zip_with("signs", F.slice("signs", F.lit(2), F.greatest(F.size("signs"), F.lit(1))), lambda a, b: F.concat(a, b))
+    pairs = distinct.select("random", "n", F.explode(neighbours).alias("pair")).groupBy("random", "pair").agg(F.sum("n").alias("n"))
+    counts = {(r["random"], r["pair"]): r["n"] for r in pairs.filter("length(pair) = 2").collect()}
     signs = [chr(FIRST + i) for i in range(SIGNS)]
     used = 66  # signs that a string may hold, for smoothing
     total = {(k, a): sum(counts.get((k, a + b), 0) for b in signs) for k in (0, 1) for a in signs}
@@ -84,10 +83,13 @@ def fit_random_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def looks_random(value: Column, ratios: list[float]) -> Column:
     """Whether a string has a letter and pairs of characters that are likelier in random strings than in words."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    code = lambda i: F.ascii(F.substring(value, i, 1)) - FIRST
-    ratio = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0),
-                        lambda total, i: total + F.get(table, code(i) * SIGNS + code(i + 1)))
-    return value.rlike("[A-Za-z]") & (ratio >= SURE)
+
+    def add(state: Column, sign: Column) -> Column:
+        code = F.ascii(sign) - FIRST
+        return F.struct(code.alias("last"), (state["total"] + F.coalesce(F.get(table, state["last"] * SIGNS + code), F.lit(0.0))).alias("total"))
+
+    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("total"))
+    return value.rlike("[A-Za-z]") & (F.aggregate(F.split(value, ""), start, add, lambda state: state["total"]) >= SURE)
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -112,18 +114,21 @@ def listed(*spans: str) -> Column:
 
 
 def redacted(text: Column) -> Column:
-    """The text of a row of ``find_secrets`` with a mask in place of each secret."""
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    """The text of a row of ``find_secrets`` with a mask in place of each secret; overlapping ones share it."""
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("gaps"))
 
-    def cut(state: Column, s: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        new = s["start"] >= state["at"]
-        out = F.when(new, F.concat(state["out"], between, F.lit(MASK))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), out.alias("out"))
+    def gap(state: Column, s: Column) -> Column:
+        between = F.array(F.struct(state["at"].alias("start"), s["start"].alias("end")))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                        F.when(s["start"] >= state["at"], F.concat(state["gaps"], between)).otherwise(state["gaps"]).alias("gaps"))
 
     spans = F.sort_array(F.concat(*KINDS))
-    masked = F.aggregate(spans, zero, cut, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    end = F.struct(F.length(text).alias("start"), F.length(text).alias("kind"), F.length(text).alias("end")).cast(SPAN)
+    gaps = F.aggregate(F.concat(spans, F.array(end)), nothing, gap, lambda state: state["gaps"])
+    # the text is taken apart once, as a list of one, and not again for each gap
+    kept = F.transform(F.array(F.split(text, "")), lambda signs: F.array_join(
+        F.transform(gaps, lambda g: F.array_join(F.slice(signs, g["start"] + 1, g["end"] - g["start"]), "")), MASK))
+    return F.when(F.size(spans) > 0, F.get(kept, F.lit(0))).otherwise(text)
 
 
 def mask_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", length_col: str = "n_chars") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from quarry.llm import secrets
 
@@ -51,3 +52,14 @@ def test_random_strings_and_ordinary_names(make_docs):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], DOC_SCHEMA)
     assert secrets.find_secrets(docs, secrets.fit_random_strings(docs)).count() == 0
+
+
+def test_very_long_strings_and_many_secrets(make_docs):
+    rng = random.Random(6)
+    image = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=1_000_000))
+    many = " ".join(f"token=abcdefgh{i}" for i in range(10_000))
+    docs = make_docs([image, many, f"secret={image}"])
+    started = time.monotonic()
+    masked = [r.text for r in sorted(secrets.mask_secrets(docs, secrets.fit_random_strings(docs)).collect())]
+    assert masked == [secrets.MASK, " ".join([secrets.MASK] * 10_000), secrets.MASK]
+    assert time.monotonic() - started < 60
