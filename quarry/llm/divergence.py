@@ -8,7 +8,7 @@ goes through its terms and, through the index of all groups that have the term,
 each other group. No pair of postings becomes a row. Terms that a group lacks still have a smoothed
 share, its baseline, so the accumulators start from differences with baselines, and terms which both have are corrected.
 
-A language's terms are dealt into parts with about ``PART`` postings, so a task holds one part however large the language is.
+A language's terms are dealt into parts of limited size, so a task holds one part however large the language is.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ LEAST_DOCS = 10  # documents of a language that must have a term
 TOP_TERMS = 10
 UNIT = 1_000_000_000  # of shares
 SMOOTHING = 2  # added to every count
-PART = 500_000  # postings of one task
+PART, MOST_PART = 20_000, 2_000_000  # postings of one task: about as many as a language has pairs of groups, within these bounds
 BREAK = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # what separates terms: ASCII other than letters
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -98,16 +98,17 @@ def audit(docs: DataFrame, least_docs: int = LEAST_DOCS, top_terms: int = TOP_TE
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(n) for c, n in ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))))
-    counts = cut_lineage(term_counts(docs))
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("in_docs")).filter(F.col("in_docs") >= least_docs)
-    kept = cut_lineage(counts.join(terms.drop("in_docs"), ["lang", "term"]).drop("docs"))
+    of_term = Window.partitionBy("lang", "term")  # at most one row for each source
+    counts = term_counts(docs).withColumns({"lang_n": F.sum("n").over(of_term), "in_docs": F.sum("docs").over(of_term)})
+    kept = cut_lineage(counts.filter(F.col("in_docs") >= least_docs).drop("docs", "in_docs"))
     langs = kept.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"), F.count(F.lit(1)).alias("postings"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
               .fillna(0, ["total", "terms", "lang_total", "postings"])
               .withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("source")).cast("long") - 1)
               .withColumn("base", F.when(F.col("terms") > 0, share(F.lit(0))).otherwise(1))
-              .withColumn("parts", F.floor(F.col("postings") / part) + 1))
+              .withColumn("square", F.pow(F.count(F.lit(1)).over(Window.partitionBy("lang")), 2))
+              .withColumn("parts", F.floor(F.col("postings") / F.greatest(F.lit(part), F.least("square", F.lit(MOST_PART)))) + 1).drop("square"))
     groups = cut_lineage(groups)
     shares = kept.join(groups.drop("base", "postings"), ["lang", "source"]).withColumn("p", share("n"))
 
