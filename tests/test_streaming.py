@@ -15,6 +15,7 @@ from helpers import formatted_plan, rows_of
 from quarry.operators import tags as tg
 from quarry.operators import vopt
 from quarry.operators.lookup import as_of
+from quarry.plans import streams
 from quarry.plans import tags as tag_plans
 from quarry.sources.tables import read_messages, read_track_rules
 from quarry.streaming import jobs, topic
@@ -43,23 +44,23 @@ def topic_dir(spark, odd, tmp_path_factory):
     return target
 
 
+def _tags(payload):
+    try:
+        v = json.loads(payload)
+    except (ValueError, TypeError):
+        return []
+    if isinstance(v, dict) and isinstance(v.get("id"), int) and not isinstance(v.get("id"), bool):
+        ent = v.get("entities")
+        hs = ent.get("hashtags") if isinstance(ent, dict) else None
+        if isinstance(hs, list):
+            return [h["text"] for h in hs if isinstance(h, dict) and isinstance(h.get("text"), str)]
+    return []
+
+
 def _python_messages(spark, odd):
     rows = read_messages(spark, odd).collect()
     rows.sort(key=lambda r: (r.received_at, r.topic_partition, r.msg_offset))
-    out = []
-    for r in rows:
-        tags = []
-        try:
-            v = json.loads(r.payload)
-        except (ValueError, TypeError):
-            v = None
-        if isinstance(v, dict) and isinstance(v.get("id"), int) and not isinstance(v.get("id"), bool):
-            ent = v.get("entities")
-            hs = ent.get("hashtags") if isinstance(ent, dict) else None
-            if isinstance(hs, list):
-                tags = [h["text"] for h in hs if isinstance(h, dict) and isinstance(h.get("text"), str)]
-        out.append((r, tags))
-    return out
+    return [(r, _tags(r.payload)) for r in rows]
 
 
 def test_running_frequencies_independent_of_batches(spark, odd, topic_dir, tmp_path):
@@ -278,3 +279,35 @@ def test_as_of_carries_the_last_change_forward(spark):
     asked = spark.createDataFrame([("a", t) for t in (1, 2, 4, 5, 9, 9)] + [("b", 3), ("c", 3)], "k string, t int")
     assert sorted(map(tuple, as_of(asked, changes, "k", "t", ["v"]).collect())) == [
         ("a", 1, None), ("a", 2, 10), ("a", 4, 10), ("a", 5, 20), ("a", 9, 20), ("a", 9, 20), ("b", 3, None), ("c", 3, None)]
+
+
+def test_exact_snapshots_of_several_partitions(spark, small):
+    found: dict = {}
+    for r in streams.stream_exact_snapshot_histograms(spark, small).collect():
+        found.setdefault(r.epoch, []).append((r.lo, r.hi, r.width, r.mean, r.sse))
+    rows = spark.read.parquet(f"{small}/topic_records.parquet").collect()
+    rows.sort(key=lambda r: (r.received_at, r.topic_partition, r.msg_offset))
+    counts: Counter = Counter()
+    for n, r in enumerate(rows, 1):
+        counts.update(_tags(r.payload))  # keeps first-seen order
+        if n % 100 == 0:
+            freq = list(counts.values())
+            expected = vopt.exact_layers(np.array(freq), 5)
+            got = sorted(found.pop(n // 100))
+            assert [b[:2] for b in got] == expected
+            assert [b[2:4] for b in got] == [(hi - lo + 1, sum(freq[lo - 1:hi]) / (hi - lo + 1)) for lo, hi in expected]
+            assert [b[4] for b in got] == pytest.approx([float(_sse(freq, lo, hi)) for lo, hi in expected])
+    assert not found
+
+
+def test_joining_a_running_topic(spark, odd, tmp_path):
+    names = _topic_folder(spark, odd, str(tmp_path / "whole"), 4)
+    src, checkpoint = tmp_path / "topic", str(tmp_path / "checkpoint")
+    src.mkdir()
+    for at, name in enumerate(names):  # there when the job first joins; arrives afterwards; while it is down
+        shutil.copy2(tmp_path / "whole" / name, src / name)
+        if at != 2:
+            jobs.run_tags_from_latest(spark, str(src), checkpoint, max_per_trigger=1)
+    later = spark.read.parquet(*(str(src / n) for n in names[1:]))
+    expected = tg.hashtags_from_json(later).groupBy("tag").count()
+    assert rows_of(jobs.read_tag_frequencies(spark, checkpoint).select("tag", "freq")) == rows_of(expected)
