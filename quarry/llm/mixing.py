@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .running import add_before, ranges
 
 SOURCE_WEIGHTS = (1, 2, 3)  # of the sources in order of name, over and over
@@ -74,7 +75,7 @@ def mix(docs: DataFrame, keep: Sequence[str] = ("doc_id",), quality: Column | No
                        F.coalesce(source, F.lit("")).alias("name"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                        (-F.log(chance) / weight).alias("key"))
     order, sums = ["key", "kept"], {"size": "before"}
-    dealt, starts = ranges(rows, SOURCE, order, sums)
+    dealt, starts = ranges(cut_lineage(rows), SOURCE, order, sums)  # cutting ranges reads the rows twice, but the texts once
     targets = source_targets(dealt.groupBy(*SOURCE).agg(F.sum("size").alias("source_size")), weights, most_repeats)
     placed = add_before(dealt, starts.join(targets, SOURCE), SOURCE, order, sums)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
