@@ -39,6 +39,7 @@ def word_features(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     Number 0 stands for "no letter": it is the only feature of such words and has no weight.
     """
     cores = [_STRIP.sub("", w.decode("utf-8", "replace")) for w in words]
+    cores = [c if c.isalpha() or any(map(str.isalpha, c)) else "" for c in cores]  # signs such as fractions are no letters
     lengths = np.fromiter(map(len, cores), np.int64, len(cores)) + 2
     codes = np.frombuffer("".join([f"^{c}$" for c in cores]).encode("utf-32-le"), np.uint32).astype(np.uint64)
     ends = np.cumsum(lengths)

@@ -15,9 +15,8 @@ def bounded_sample(rows: DataFrame, texts: DataFrame, most: int, id_col: str = "
     """Up to ``most`` of ``rows`` joined with ``texts`` on ``id_col``, collected, in the order of a hash of the id.
 
     Only ids and labels are sorted; the texts come through a join with at most ``most``
-    broadcast rows.
+    broadcast rows. Repeated ids do not enlarge the sample.
     """
     order = F.xxhash64(F.col(id_col))
     chosen = rows.orderBy(order, id_col).limit(most)
-    joined = texts.join(F.broadcast(chosen), id_col)
-    return sorted(joined.collect(), key=lambda r: r[id_col])
+    return texts.join(F.broadcast(chosen), id_col).orderBy(id_col).limit(most).collect()

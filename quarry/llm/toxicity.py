@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -26,6 +27,7 @@ from .samples import bounded_sample
 TRAINING_TEXTS = 4000  # labelled texts that the model learns from, at most
 CHANCE = 1e-5  # an expression is offensive if chance explains its places with no more than this probability
 PURITY = 0.7  # and at least this share of its places are in toxic texts
+CLEAN_TEXTS = 2  # clean texts to learn from for each toxic one, besides 100
 FLAGGED = 0.5  # a word at least this likely to be offensive is part of a span
 LABELS = ["other", "toxic"]
 _WORD = re.compile(r"[^ \t\n\r\x0b\f]+")
@@ -86,7 +88,8 @@ def fit_toxicity_model(labels: DataFrame, texts: DataFrame, id_col: str = "doc_i
                 tagged.append((text, tags))
         elif text:
             clean.append((text, np.zeros(len(text), np.int64)))
-    return fit(tagged + clean[: 2 * len(tagged) + 100], LABELS, epochs=3)
+    clean.sort(key=lambda c: zlib.crc32(b" ".join(c[0])))  # any of them, whatever their ids
+    return fit(tagged + clean[: CLEAN_TEXTS * len(tagged) + 100], LABELS, epochs=3)
 
 
 def score_toxicity(docs: DataFrame, model: ChainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

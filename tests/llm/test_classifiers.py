@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import chain, language, quality, toxicity
+from quarry.llm.samples import bounded_sample
 
 from made_texts import DOC_SCHEMA, prose
 
@@ -47,6 +48,8 @@ def test_language_of_held_out_and_odd_texts(spark, make_docs, languages, odd_tex
     assert all(odd[i].lang_pred == "und" and odd[i].score == 0 for i in (0, 1, 2, len(odd_texts)))
     assert all(0 <= r.score <= 1 for r in odd.values())
     assert odd[len(odd_texts) + 1].lang_pred == "aa" and 0.15 < odd[len(odd_texts) + 1].shares["bb"] < 0.35
+    signs = language.identify(make_docs(["½ ²", "① ②", "٣ x²"]), model).collect()
+    assert [r.lang_pred == "und" for r in sorted(signs)] == [True, True, False]
     kept = language.keep_main_language(make_docs(["12", prose(7, 30), None]), model).collect()
     assert [r.doc_id for r in kept] == [1]
     empty = spark.createDataFrame([], DOC_SCHEMA)
@@ -101,3 +104,8 @@ def test_quality_of_held_out_and_odd_texts(spark, make_docs, odd_texts):
     assert quality.keep_good(docs, machine).columns == docs.columns
     untrained = quality.fit_quality_model(labels.limit(0), docs)
     assert {r.score for r in quality.score_quality(docs, untrained).collect()} == {0.5}
+
+
+def test_repeated_ids_do_not_enlarge_a_sample(spark):
+    rows = spark.createDataFrame([(i % 3, f"t{i}") for i in range(90)], "doc_id long, text string")
+    assert len(bounded_sample(rows.select("doc_id").distinct(), rows, 20)) == 20
