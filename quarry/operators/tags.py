@@ -24,6 +24,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Topic records with ``post_id`` (null for records that are not posts) and decoded fields.
 
     The fields come as one generated row each, past which filters are not pushed: they would parse the payload again.
+    Sets the session to accept JSON objects that repeat a key.
     """
     messages.sparkSession.conf.set(*posts.REPEATED_KEYS)
     v = F.col("_v")
