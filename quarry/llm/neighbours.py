@@ -3,11 +3,13 @@
 Every vector is scaled to length one and rotated at random; of the result only the signs are kept, packed into bits, and one
 number: how well the signs match the vector. From these the inner product with a query is estimated without
 bias, and its error stays within a known bound all but certainly. Only vectors whose estimate could reach
-the best ones within the bounds are compared exactly, in double precision.
+the best ones within the bounds are compared in double precision, and the best of these again in whole numbers, so that
+equal cosines get equal scores whatever the lengths of their vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +21,7 @@ from .vectors import best, blocks, meet, top_of_block, width_of
 DATA_BLOCK = 8192
 QUERY_BLOCK = 1024
 SPREAD = 3.0  # standard deviations that the error bound allows
+ROUNDING = 1e-12  # more than what rounding can change in a cosine
 
 
 def rotation(width: int, seed: int = 5) -> np.ndarray:
@@ -34,12 +37,25 @@ def unit(values: np.ndarray) -> np.ndarray:
     return scaled / np.where(length > 0, length, 1)
 
 
+def whole_numbers(vector: np.ndarray) -> list[int]:
+    """The components times the power of two that makes them all whole, without rounding."""
+    ratios = [x.as_integer_ratio() for x in vector.tolist()]
+    common = max(below for _, below in ratios)
+    return [above * (common // below) for above, below in ratios]
+
+
+def exact_cosine(one: list[int], other: list[int]) -> float:
+    """The cosine of two vectors of whole numbers, rounded once; it depends on their directions alone."""
+    product = math.sumprod(one, other)
+    root = math.isqrt((product * product << 240) // (math.sumprod(one, one) * math.sumprod(other, other)))
+    return math.copysign(root / (1 << 120), product)
+
+
 def encode(ids: np.ndarray, values: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Ids, unit vectors, packed signs after rotation, and the inner product of each vector with its signs."""
+    """Ids, vectors, packed signs after rotation, and the inner product of each vector's direction with its signs."""
     kept = (values != 0).any(1)
-    vectors = unit(values[kept])
-    turned = vectors @ turn
-    return ids[kept], vectors, np.packbits(turned >= 0, axis=1), np.abs(turned).sum(1) / np.sqrt(turn.shape[0])
+    turned = unit(values[kept]) @ turn
+    return ids[kept], values[kept], np.packbits(turned >= 0, axis=1), np.abs(turned).sum(1) / np.sqrt(turn.shape[0])
 
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, bits: np.ndarray, match: np.ndarray,
@@ -47,14 +63,23 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     """For each query its best ids in one block, with exact scores."""
     width = turn.shape[0]
     signs = np.unpackbits(bits, axis=1, count=width).astype(np.float32) * 2 - 1
-    estimates = (queries @ turn).astype(np.float32) @ signs.T / (np.sqrt(width) * match).astype(np.float32)
+    directions = unit(queries)
+    estimates = (directions @ turn).astype(np.float32) @ signs.T / (np.sqrt(width) * match).astype(np.float32)
     bound = (SPREAD * np.sqrt(np.maximum(0, 1 - match ** 2)) / match / np.sqrt(max(1, width - 1)) + 1e-5).astype(np.float32)
-    for query_id, query, estimate in zip(query_ids, queries, estimates):
+    for query_id, query, direction, estimate in zip(query_ids, queries, directions, estimates):
         low = estimate - bound
         low[ids == query_id] = -np.inf
         enough = np.partition(low, -count)[-count] if len(low) > count else -np.inf
         near = np.flatnonzero((estimate + bound >= enough) & (ids != query_id))
-        scores = (vectors[near] * query).sum(1)
+        if len(near) > count:
+            rough = (unit(vectors[near]) * direction).sum(1)
+            near = near[rough >= np.partition(rough, -count)[-count] - ROUNDING]
+        whole, known = whole_numbers(query), {}
+        for at in near:  # copies are compared once
+            key = vectors[at].tobytes()
+            if key not in known:
+                known[key] = exact_cosine(whole, whole_numbers(vectors[at]))
+        scores = np.array([known[vectors[at].tobytes()] for at in near], np.float64)
         top = top_of_block(scores, ids[near], count)
         yield query_id, ids[near][top], scores[top]
 

@@ -68,6 +68,16 @@ def test_nearest_neighbours_recall_and_scores(vectors):
     assert len(found) == (ids % 10 == 0).sum() and hits >= 0.9 * 5 * len(found)
 
 
+def test_vectors_of_one_direction_tie(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=32).astype(np.float32).astype(float)
+    rows = [(i, (base * scale).tolist()) for i, scale in enumerate([1.0, 3.0, 0.375, 7.0, 1000.0, 5.0, 11.0, 13.0])]
+    rows += [(-1, (base + rng.normal(size=32)).astype(np.float32).astype(float).tolist())]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4), F.col("vec_id") == -1, 5)
+    found = sorted(found.collect(), key=lambda r: r["rank"])
+    assert [r.vec_id for r in found] == [0, 1, 2, 3, 4] and len({r.score for r in found}) == 1
+
+
 def test_few_or_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     for search in (neighbours.nearest, cover_tree.highest_products):
