@@ -8,7 +8,7 @@
    once. Of the others a document needs only its rarest: if two documents agree in ``matches`` places, they
    meet under one of them even when each leaves out its ``matches - 1`` most frequent (prefix filter).
 4. A few lists of each document are cut into parts, and the whole sets in a part compared all at once. That connects groups of copies,
-   and tells which documents are kin, that is, similar but not enough.
+   and tells which documents are kin, that is, similar but not enough. Families of kin are joined where their first members in a list match.
 5. What is left are kin in different groups, compared in blocks, and documents that meet in a list but are not
    kin yet: their signatures are compared, and above the match threshold their whole sets.
 
@@ -265,10 +265,27 @@ def group_rows(stored: DataFrame, words: int, similarity: float, id_col: str, te
     beside = chosen.select("doc", *key, part.alias("part"), F.lit(2).alias("side")).join(sets, "doc")
     edges = store(links_of_blocks(beside, [*key, "part"], top, bottom))
 
-    # kin that are not connected yet, in blocks
+    def matching(members: DataFrame, *also: Column) -> DataFrame:
+        """Pairs of ``members`` that meet in a list, are not kin, and agree in enough coordinates."""
+        open_lists = members.groupBy(key).agg(F.min("kin").alias("low"), F.max("kin").alias("high")).filter("low < high").select(key)
+        signed = members.join(open_lists, key).join(classes.select("doc", "n", "signature"), "doc")
+        one, other = (signed.select(*key, *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "signature", "kin"))) for s in "ab")
+        apart = [one[c] == other[c] for c in key] + [
+            F.col("kin_a") < F.col("kin_b"), *also, agreement(F.col("signature_a"), F.col("signature_b")) >= matches]
+        return one.join(other, apart)
+
+    # families of kin; two of them are one if their first members in a list match
     groups = components(edges.filter("linked"), store).withColumnRenamed("component", "linked_with")
-    kin = components(edges, store)
-    kin = store(kin.join(groups, "doc", "left").select("doc", F.col("component").alias("kin"), F.coalesce("linked_with", "doc").alias("linked_with")))
+    kin = components(edges, store).withColumnRenamed("component", "kin")
+    placed = prefix.select("doc", F.explode("posts").alias("post")).select("doc", *(f"post.{c}" for c in key))
+    placed = store(placed.join(kin, "doc", "left").select("doc", *key, F.coalesce("kin", "doc").alias("kin")))
+    met = matching(placed.groupBy(*key, "kin").agg(F.min("doc").alias("doc")))
+    merged = components(met.select(F.col("kin_a").alias("a"), F.col("kin_b").alias("b")), store).withColumnRenamed("doc", "kin")
+    placed = store(placed.join(merged, "kin", "left").select("doc", *key, F.coalesce("component", "kin").alias("kin")))
+
+    # kin that are not connected yet, in blocks
+    kin = store(placed.select("doc", "kin").distinct().join(groups, "doc", "left")
+                .select("doc", "kin", F.coalesce("linked_with", "doc").alias("linked_with")))
     split = kin.groupBy("kin").agg(F.count(F.lit(1)).alias("members"), F.countDistinct("linked_with").alias("parts")).filter("parts > 1")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     mine = kin.join(split, "kin").select("doc", "kin", blocks.alias("blocks"), F.pmod(F.xxhash64("doc"), blocks).cast("int").alias("block"))
@@ -278,15 +295,8 @@ def group_rows(stored: DataFrame, words: int, similarity: float, id_col: str, te
     inside = links_of_blocks(pairs.join(sets, "doc"), ["kin", "one", "two"], top, bottom).filter("linked")
 
     # documents that meet in a list and are not kin
-    placed = prefix.select("doc", F.explode("posts").alias("post")).select("doc", *(f"post.{c}" for c in key))
-    placed = store(placed.join(kin, "doc", "left").select("doc", *key, F.coalesce("kin", "doc").alias("kin")))
-    open_lists = placed.groupBy(key).agg(F.min("kin").alias("low"), F.max("kin").alias("high")).filter("low < high").select(key)
-    signed = placed.join(open_lists, key).join(classes.select("doc", "n", "signature"), "doc")
-    one, other = (signed.select(*key, *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "signature", "kin"))) for s in "ab")
-    apart = [one[c] == other[c] for c in key] + [
-        F.col("kin_a") < F.col("kin_b"), F.least("n_a", "n_b") * bottom >= F.greatest("n_a", "n_b") * top,
-        agreement(F.col("signature_a"), F.col("signature_b")) >= matches]
-    met = store(one.join(other, apart).select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
+    met = matching(placed, F.least("n_a", "n_b") * bottom >= F.greatest("n_a", "n_b") * top)
+    met = store(met.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
     few = store(sets.join(met.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc"))
     with_sets = met.join(few.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a")), "a") \
         .join(few.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b")), "b")
