@@ -63,7 +63,7 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     """For each query its best ids in one block, with exact scores."""
     width = turn.shape[0]
     signs = np.unpackbits(bits, axis=1, count=width).astype(np.float32) * 2 - 1
-    directions = unit(queries)
+    directions, of_data = unit(queries), unit(vectors)
     estimates = (directions @ turn).astype(np.float32) @ signs.T / (np.sqrt(width) * match).astype(np.float32)
     bound = (SPREAD * np.sqrt(np.maximum(0, 1 - match ** 2)) / match / np.sqrt(max(1, width - 1)) + 1e-5).astype(np.float32)
     for query_id, query, direction, estimate in zip(query_ids, queries, directions, estimates):
@@ -72,7 +72,7 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         enough = np.partition(low, -count)[-count] if len(low) > count else -np.inf
         near = np.flatnonzero((estimate + bound >= enough) & (ids != query_id))
         if len(near) > count:
-            rough = (unit(vectors[near]) * direction).sum(1)
+            rough = of_data[near] @ direction
             near = near[rough >= np.partition(rough, -count)[-count] - ROUNDING]
         whole, known = whole_numbers(query), {}
         for at in near:  # copies are compared once
