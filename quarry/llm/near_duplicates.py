@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import scratch_dir, ship_package
+from ..session import large, scratch_dir, ship_package
 from .workers import keep
 
 COORDINATES = 32
@@ -142,11 +142,11 @@ def components(edges: DataFrame, store) -> DataFrame:
     both = store(edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = store(both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("doc"), F.least("a", "near").alias("component")))
     while True:
-        near = (both.join(labels.withColumnRenamed("doc", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))
+        near = (both.join(large(labels.withColumnRenamed("doc", "b")), "b").groupBy("a").agg(F.min("component").alias("near"))
                 .withColumnRenamed("a", "doc"))
-        stepped = labels.join(near, "doc").select("doc", F.col("component").alias("old"), F.least("component", "near").alias("component"))
+        stepped = labels.join(large(near), "doc").select("doc", F.col("component").alias("old"), F.least("component", "near").alias("component"))
         far = labels.select(F.col("doc").alias("component"), F.col("component").alias("far"))
-        labels = store(stepped.join(far, "component", "left").select(
+        labels = store(stepped.join(large(far), "component", "left").select(
             "doc", "old", F.least("component", F.coalesce("far", "component")).alias("component")))
         if labels.filter("old != component").isEmpty():
             return labels.select("doc", "component")
@@ -253,62 +253,61 @@ def group_rows(stored: DataFrame, words: int, similarity: float, id_col: str, te
     key = ["place", "value"]
     posts = classes.select("doc", F.posexplode("signature").alias(*key))
     shared = posts.groupBy(key).agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    listed = (posts.join(shared, key).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("holders", *key))).alias("posts"))
+    listed = (posts.join(large(shared), key).groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("holders", *key))).alias("posts"))
               .filter(F.size("posts") >= matches))
     prefix = store(listed.select("doc", F.slice("posts", F.lit(1), F.size("posts") - (matches - 1)).alias("posts")))
-    listed = store(prefix.select("doc"))  # numbers alone, small enough to be sent to the texts
-    sets = store(describe(docs.join(listed, "doc", "left_semi"), words, True))
+    sets = store(describe(docs.join(large(prefix.select("doc")), "doc", "left_semi"), words, True))
 
     # the sets in a few lists of each document, long lists in parts
     chosen = prefix.select("doc", F.explode(F.slice(F.sort_array("posts", False), 1, LISTS)).alias("post")).select("doc", "post.*")
     part = F.pmod(F.xxhash64("doc", "place"), F.ceil(F.col("holders") / BLOCK))
-    beside = chosen.select("doc", *key, part.alias("part"), F.lit(2).alias("side")).join(sets, "doc")
+    beside = chosen.select("doc", *key, part.alias("part"), F.lit(2).alias("side")).join(large(sets), "doc")
     edges = store(links_of_blocks(beside, [*key, "part"], top, bottom))
 
     def matching(members: DataFrame, *also: Column) -> DataFrame:
         """Pairs of ``members`` that meet in a list, are not kin, and agree in enough coordinates."""
         open_lists = members.groupBy(key).agg(F.min("kin").alias("low"), F.max("kin").alias("high")).filter("low < high").select(key)
-        signed = members.join(open_lists, key).join(classes.select("doc", "n", "signature"), "doc")
+        signed = members.join(large(open_lists), key).join(large(classes.select("doc", "n", "signature")), "doc")
         one, other = (signed.select(*key, *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "signature", "kin"))) for s in "ab")
         apart = [one[c] == other[c] for c in key] + [
             F.col("kin_a") < F.col("kin_b"), *also, agreement(F.col("signature_a"), F.col("signature_b")) >= matches]
-        return one.join(other, apart)
+        return one.join(large(other), apart)
 
     # families of kin; two of them are one if their first members in a list match
     groups = components(edges.filter("linked"), store).withColumnRenamed("component", "linked_with")
     kin = components(edges, store).withColumnRenamed("component", "kin")
     placed = prefix.select("doc", F.explode("posts").alias("post")).select("doc", *(f"post.{c}" for c in key))
-    placed = store(placed.join(kin, "doc", "left").select("doc", *key, F.coalesce("kin", "doc").alias("kin")))
+    placed = store(placed.join(large(kin), "doc", "left").select("doc", *key, F.coalesce("kin", "doc").alias("kin")))
     met = matching(placed.groupBy(*key, "kin").agg(F.min("doc").alias("doc")))
     merged = components(met.select(F.col("kin_a").alias("a"), F.col("kin_b").alias("b")), store).withColumnRenamed("doc", "kin")
-    placed = store(placed.join(merged, "kin", "left").select("doc", *key, F.coalesce("component", "kin").alias("kin")))
+    placed = store(placed.join(large(merged), "kin", "left").select("doc", *key, F.coalesce("component", "kin").alias("kin")))
 
     # kin that are not connected yet, in blocks
-    kin = store(placed.select("doc", "kin").distinct().join(groups, "doc", "left")
+    kin = store(placed.select("doc", "kin").distinct().join(large(groups), "doc", "left")
                 .select("doc", "kin", F.coalesce("linked_with", "doc").alias("linked_with")))
     split = kin.groupBy("kin").agg(F.count(F.lit(1)).alias("members"), F.countDistinct("linked_with").alias("parts")).filter("parts > 1")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    mine = kin.join(split, "kin").select("doc", "kin", blocks.alias("blocks"), F.pmod(F.xxhash64("doc"), blocks).cast("int").alias("block"))
+    mine = kin.join(large(split), "kin").select("doc", "kin", blocks.alias("blocks"), F.pmod(F.xxhash64("doc"), blocks).cast("int").alias("block"))
     pairs = mine.select("doc", "kin", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     side = F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") > F.col("other")).cast("int"))
     pairs = pairs.select("doc", "kin", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), side.alias("side"))
-    inside = links_of_blocks(pairs.join(sets, "doc"), ["kin", "one", "two"], top, bottom).filter("linked")
+    inside = links_of_blocks(pairs.join(large(sets), "doc"), ["kin", "one", "two"], top, bottom).filter("linked")
 
     # documents that meet in a list and are not kin
     met = matching(placed, F.least("n_a", "n_b") * bottom >= F.greatest("n_a", "n_b") * top)
     met = store(met.select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
-    few = store(sets.join(met.select(F.explode(F.array("a", "b")).alias("doc")).distinct(), "doc"))
-    with_sets = met.join(few.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a")), "a") \
-        .join(few.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b")), "b")
+    few = store(sets.join(large(met.select(F.explode(F.array("a", "b")).alias("doc")).distinct()), "doc"))
+    with_sets = met.join(large(few.select(F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a"))), "a") \
+        .join(large(few.select(F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b"))), "b")
     across = with_sets.filter(F.size(F.array_intersect("of_a", "of_b")) * (bottom + top) >= (F.col("n_a") + F.col("n_b")) * top)
     links = edges.filter("linked").select("a", "b").unionAll(inside.select("a", "b")).unionAll(across.select("a", "b"))
     labels = components(links, store)
 
     # the row with the smallest id stands for its group
-    home = classes.join(labels, "doc", "left").select(
+    home = classes.join(large(labels), "doc", "left").select(
         "same", F.coalesce("component", "doc").alias("component"), F.struct("no_id", "id", "doc").alias("first"))
-    home = home.join(home.groupBy("component").agg(F.min("first").alias("top")), "component").select("same", "top")
-    found = rows.join(home, (rows["same"] == home["same"]) & (rows["n"] > 0), "left")
+    home = home.join(large(home.groupBy("component").agg(F.min("first").alias("top"))), "component").select("same", "top")
+    found = rows.join(large(home), (rows["same"] == home["same"]) & (rows["n"] > 0), "left")
     return found.select("doc", "id", F.col("n").alias("n_shingles"), F.coalesce("top.id", "id").alias("component_id"),
                         F.coalesce(F.col("top.doc") == F.col("doc"), F.lit(True)).alias("kept"))
 

@@ -80,6 +80,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def large(df: DataFrame) -> DataFrame:
+    """``df`` as one side of a join that sorts both sides.
+
+    Spark goes by bytes, and numbers compress so well that it would take millions of rows for a small table and
+    build it whole in the driver's memory, to send it to every executor.
+    """
+    return df.hint("merge")
+
+
 _SHIPPED_ATTR = "_quarry_package_shipped"
 
 

@@ -69,3 +69,10 @@ def test_counts_of_common_elements():
     rng = np.random.default_rng(0)
     sets = [np.unique(rng.integers(0, 60, rng.integers(0, 40))) for _ in range(20)]
     assert nd.common_counts(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
+def test_no_table_that_grows_is_sent_to_all_executors(make_docs):
+    texts = [prose(seed // 2, 60) for seed in range(20)]
+    found = nd.near_duplicates(make_docs(texts), 2, 0.8)
+    assert len(found.collect()) == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
