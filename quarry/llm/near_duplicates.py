@@ -317,4 +317,4 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, similarity: float = 0.8, i
     stored = numbered(docs)
     path = f"{scratch_dir(docs.sparkSession, 'dropped-documents')}/rows"
     group_rows(stored, words, similarity, id_col, text_col).filter(~F.col("kept")).select("doc").write.parquet(path)
-    return stored.join(docs.sparkSession.read.parquet(path), "doc", "left_anti").select("row.*")
+    return stored.join(large(docs.sparkSession.read.parquet(path)), "doc", "left_anti").select("row.*")
