@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import posts
+from ..functions.rows import once
 from ..session import ship_package
 from .numbering import dense_number
 
@@ -45,16 +46,16 @@ def archive_tag_texts(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     """``(post_id, *keep, _tags)``: every archive post's hashtag list (null where an element has no string
     text; empty for null or unreadable entities).
 
-    One pass: literals that read as JSON once respelled are decoded in the JVM, and the Python parser
+    Each literal is parsed once: those that read as JSON once respelled are decoded in the JVM, and the Python parser
     gets null in their place, so it works on a small share of the rows.
     """
     ship_package(archive.sparkSession)
     archive.sparkSession.conf.set(*posts.REPEATED_KEYS)
     v = posts.payload_variant(posts.literal_as_json(F.col("entities")))
-    staged = archive.select("post_id", *keep, "entities", v.alias("_v"))
+    staged = archive.select("post_id", *keep, "entities", once(v, "_v"))
     fast = F.when(F.col("_v").isNotNull(), posts.hashtag_texts(F.col("_v"), "$.hashtags"))
     rest = posts.archive_hashtag_texts(F.when(F.col("_v").isNull(), F.col("entities")))
-    return staged.select("post_id", *keep, F.coalesce(fast, rest).alias("_tags"))
+    return staged.select("post_id", *keep, once(F.coalesce(fast, rest), "_tags"))
 
 
 def hashtags_from_archive(archive: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

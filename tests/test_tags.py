@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import rows_of, sql_rows
+from helpers import formatted_plan, rows_of, sql_rows
 from quarry.functions.posts import _literal_tags
 from quarry.operators import tags as tg
 from quarry.operators import vopt
@@ -165,3 +165,9 @@ def test_archive_track_filter(spark, odd):
             expected.add(a.post_id)
             assert got[a.post_id].tags == tags
     assert set(got) == expected
+
+
+def test_each_literal_is_parsed_once(spark):
+    df = spark.createDataFrame([(1, LITERALS[0][0])], "post_id long, entities string")
+    plan = formatted_plan(tg.hashtags_from_archive(df))
+    assert plan.count("parseJson(") == 1
