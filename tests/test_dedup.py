@@ -212,3 +212,8 @@ def test_connected_groups_property(spark, edges):
     df = spark.createDataFrame(edges, "id1 long, id2 long")
     got = {r.doc_id: (r.group_id, r.group_size) for r in dd.connected_groups(df).collect()}
     assert got == union_find_groups(edges)
+
+
+def test_texts_are_cut_into_terms_once(pairs):
+    for df in (tx.term_sides(pairs).select(F.explode("terms")), tx.distinct_terms(pairs)):
+        assert formatted_plan(df).count("INSET") == 1
